@@ -201,9 +201,11 @@ pre_drop AS (
     w13 AS (PARTITION BY j.Store, j.Dept ORDER BY j.Date ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING))
 """
 
-FEATURE_PANEL_SQL = PANEL_BEFORE_DROP_SQL + """,
+PANEL_CTE_SQL = PANEL_BEFORE_DROP_SQL + """,
 panel AS (
-  SELECT * FROM pre_drop WHERE COLUMNS(*) IS NOT NULL)
+  SELECT * FROM pre_drop WHERE COLUMNS(*) IS NOT NULL)"""
+
+FEATURE_PANEL_SQL = PANEL_CTE_SQL + """
 SELECT * FROM panel"""
 
 COMPLETE_MODEL_ROWS_SQL = PANEL_BEFORE_DROP_SQL + """
