@@ -187,16 +187,17 @@ def train_candidates(spark: SparkSession, sales: DataFrame, features: DataFrame,
     persisted = False
     try:
         for position, (name, factory) in enumerate(candidates, start=1):
-            estimator = factory()
-            fit_key = (reuse_key, name, _params_key(estimator)) if reuse_key else None
-            if fit_key in _FITS:
-                prior = _FITS[fit_key]
-                run.results.append(CandidateResult(position, name, prior.rmse, prior.error, prior.fitted))
-                continue
-            if not persisted:
-                train = train.persist(StorageLevel.MEMORY_AND_DISK)
-                persisted = True
+            fit_key = None
             try:
+                estimator = factory()
+                fit_key = (reuse_key, name, _params_key(estimator)) if reuse_key else None
+                if fit_key in _FITS:
+                    prior = _FITS[fit_key]
+                    run.results.append(CandidateResult(position, name, prior.rmse, prior.error, prior.fitted))
+                    continue
+                if not persisted:
+                    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+                    persisted = True
                 fitted = pipeline_for(estimator).fit(train)
                 scored = fitted.transform(run.test)
                 value = scored.agg(rmse_column(TARGET, PREDICTION).alias("rmse")).first()["rmse"]
@@ -407,3 +408,65 @@ def dashboard_model_comparison(spark: SparkSession, data_dir: str, out_dir: str
         parts = s if parts is None else parts.unionByName(s)
     return parts.groupBy("model", "Date").agg(
         F.sum(TARGET).alias("actual"), F.sum(PREDICTION).alias("predicted"), F.first("rmse").alias("rmse"))
+
+
+# Origins of the rolling backtest, as quantiles of panel dates, and the
+# number of weeks scored after each origin.
+BACKTEST_ORIGINS = (0.6, 0.7, 0.8)
+BACKTEST_HORIZON_WEEKS = 13
+
+
+def rolling_origin_backtest(spark: SparkSession, data_dir: str,
+                            origins: Sequence[float] = BACKTEST_ORIGINS,
+                            horizon_weeks: int = BACKTEST_HORIZON_WEEKS,
+                            candidates=None) -> DataFrame:
+    """Job: repeat train, score and select at several cutoffs.
+
+    For each origin (a quantile of panel dates, interpolated like the main
+    cutoff), every candidate trains on rows up to the cutoff and is scored on
+    the following ``horizon_weeks`` weeks.  One row per origin and trained
+    candidate: origin (1..), cutoff_date, model, position, train_rows,
+    test_rows, rmse and rank within the origin (1 = lowest rmse, ties to the
+    earlier candidate).  A stable ranking across origins means the choice of
+    model does not hinge on one split.
+    """
+    import datetime as dt
+
+    from panelcast.operators.split import last_train_date
+
+    checkpoint_dir(spark)
+    sales, features, stores = load_inputs(spark, data_dir)
+    panel_path, _, _ = write_panel(spark, sales, features, stores)
+    panel = spark.read.parquet(panel_path)
+    days = F.percentile(F.unix_date("Date").cast("double"), F.array(*[F.lit(float(q)) for q in origins]))
+    cutoffs = panel.agg(days.alias("c")).first()["c"]
+    candidates = list(candidates or candidate_estimators())
+    rows = []
+    for k, cutoff in enumerate(cutoffs, start=1):
+        last = last_train_date(cutoff)
+        end = last + dt.timedelta(weeks=horizon_weeks)
+        train = panel.where(F.col("Date") <= F.lit(last)).select(*KEY_COLUMNS, TARGET, *FEATURES)
+        test = panel.where((F.col("Date") > F.lit(last)) & (F.col("Date") <= F.lit(end)))
+        counts = panel.agg(F.count_if(F.col("Date") <= F.lit(last)).alias("tr"),
+                           F.count_if((F.col("Date") > F.lit(last)) & (F.col("Date") <= F.lit(end))).alias("te")
+                           ).first()
+        if counts["tr"] == 0 or counts["te"] == 0:
+            continue
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            results = []
+            for position, (name, factory) in enumerate(candidates, start=1):
+                try:
+                    fitted = pipeline_for(factory()).fit(train)
+                    value = fitted.transform(test).agg(rmse_column(TARGET, PREDICTION).alias("r")).first()["r"]
+                    results.append((position, name, float(value)))
+                except Exception as exc:  # a failing candidate is skipped at this origin
+                    log.warning("backtest origin %d: %s failed: %s", k, name, exc)
+        finally:
+            train.unpersist()
+        ranked = sorted(results, key=lambda r: (r[2], r[0]))
+        rank_of = {r[0]: i for i, r in enumerate(ranked, start=1)}
+        for position, name, value in results:
+            rows.append((k, last, name, position, int(counts["tr"]), int(counts["te"]), value, rank_of[position]))
+    return spark.createDataFrame(rows, "origin int, cutoff_date date, model string, position int, "
+                                       "train_rows bigint, test_rows bigint, rmse double, rank int")

@@ -118,7 +118,9 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str | None = None
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     try:
         if fmt == "csv":
-            raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+            raw = (spark.read.option("header", True).option("inferSchema", False)
+                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                   .csv(path))
         else:
             raw = spark.read.format(fmt).load(path)
     except AnalysisException as exc:
