@@ -28,7 +28,13 @@ Candidates, in registration order:
 
 MLlib's boosting fits each tree to twice the residual (the gradient of the
 squared error) and weights later trees by ``stepSize``, so a learning rate
-``r`` on the residual scale is ``stepSize = r / 2``.
+``r`` on the residual scale is ``stepSize = r / 2``.  Tree learners bin each
+feature into MLlib's default 32 candidate splits.
+
+Seeded tree learners sample rows per partition, so the training set is given
+a deterministic layout before fitting: hash-partitioned by series into a
+count fixed by the data size, and sorted by key within each partition.  The
+same data and seed then give the same model whatever the upstream plan.
 """
 
 from __future__ import annotations
@@ -55,6 +61,10 @@ from panelcast.sources.tables import load_inputs
 log = logging.getLogger("panelcast")
 
 KEY_COLUMNS = ("Store", "Dept", "Date")
+# Training rows per partition when laying out the training set.  Each tree
+# learner task holds split statistics of up to maxMemoryInMB, so partitions
+# follow the data size rather than the number of cores.
+ROWS_PER_TRAINING_PARTITION = 100_000
 SCORED_COLUMNS = (*KEY_COLUMNS, TARGET, PREDICTION)
 
 
@@ -78,13 +88,13 @@ def random_forest(depth: int = 10, trees: int = 100, seed: int = 0) -> RandomFor
 def boosted_trees_deep(rounds: int = 100, seed: int = 0) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol=TARGET, predictionCol=PREDICTION,
                         lossType="squared", maxIter=rounds, maxDepth=6, stepSize=0.15,
-                        maxBins=256, seed=seed, checkpointInterval=10)
+                        seed=seed, checkpointInterval=10)
 
 
 def boosted_trees_light(rounds: int = 100, seed: int = 0) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol=TARGET, predictionCol=PREDICTION,
                         lossType="squared", maxIter=rounds, maxDepth=4, stepSize=0.05,
-                        minInstancesPerNode=20, maxBins=255, seed=seed, checkpointInterval=10)
+                        minInstancesPerNode=20, seed=seed, checkpointInterval=10)
 
 
 def candidate_estimators(forest_depth: int = 10) -> list[tuple[str, Callable[[], object]]]:
@@ -152,6 +162,14 @@ _PANELS: dict[tuple, tuple] = {}
 _FITS: dict[tuple, CandidateResult] = {}
 
 
+def training_layout(spark: SparkSession, train: DataFrame, rows: int) -> DataFrame:
+    """Deterministic partitioning and row order of a training set."""
+    import math
+
+    parts = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
+    return train.repartition(parts, "Store", "Dept").sortWithinPartitions(*KEY_COLUMNS)
+
+
 def _params_key(estimator) -> str:
     return repr(sorted((p.name, repr(v)) for p, v in estimator.extractParamMap().items()))
 
@@ -183,7 +201,7 @@ def train_candidates(spark: SparkSession, sales: DataFrame, features: DataFrame,
     train, test = time_split(panel, cutoff)
     run = TrainingRun(panel_path, cutoff, before, after, n_train, n_test,
                       test.select(*KEY_COLUMNS, TARGET, *FEATURES))
-    train = train.select(*KEY_COLUMNS, TARGET, *FEATURES)
+    train = training_layout(spark, train.select(*KEY_COLUMNS, TARGET, *FEATURES), n_train)
     persisted = False
     try:
         for position, (name, factory) in enumerate(candidates, start=1):
@@ -445,13 +463,14 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str,
     for k, cutoff in enumerate(cutoffs, start=1):
         last = last_train_date(cutoff)
         end = last + dt.timedelta(weeks=horizon_weeks)
-        train = panel.where(F.col("Date") <= F.lit(last)).select(*KEY_COLUMNS, TARGET, *FEATURES)
         test = panel.where((F.col("Date") > F.lit(last)) & (F.col("Date") <= F.lit(end)))
         counts = panel.agg(F.count_if(F.col("Date") <= F.lit(last)).alias("tr"),
                            F.count_if((F.col("Date") > F.lit(last)) & (F.col("Date") <= F.lit(end))).alias("te")
                            ).first()
         if counts["tr"] == 0 or counts["te"] == 0:
             continue
+        train = training_layout(spark, panel.where(F.col("Date") <= F.lit(last))
+                                .select(*KEY_COLUMNS, TARGET, *FEATURES), int(counts["tr"]))
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             results = []
