@@ -5,8 +5,9 @@ Order of work (each step changes results if moved):
 1. current sales: one row per (Store, Dept, Date), the latest load;
 2. calendar, lag and rolling features per series (one exchange by series,
    shared with step 1);
-3. left joins of the current covariate row per store-week and of the
-   current store row per store;
+3. left joins of the current covariate row and the current store row, both
+   attached first to a store-week table and then to the sales rows in one
+   join on (Store, Date);
 4. holiday flag merged from sales text and covariate flag;
 5. covariate nulls filled with medians over all joined rows (weighted by
    sales rows, test period included);
@@ -41,27 +42,48 @@ PANEL_COLUMNS = (
 )
 
 
-def series_panel(sales: DataFrame) -> DataFrame:
+def series_panel(cur: DataFrame) -> DataFrame:
     """Current sales with sales flag, calendar and series features."""
-    cur = current_sales(sales).select(
-        "Store", "Dept", "Date", TARGET, sales_flag("IsHoliday").alias("_sales_flag"))
+    cur = cur.select("Store", "Dept", "Date", TARGET, sales_flag("IsHoliday").alias("_sales_flag"))
     cur = cur.withColumns(calendar_columns("Date"))
     return add_series_features(cur)
 
 
+def store_week_attributes(cur: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per store-week that has current sales: its row count, covariates and store.
+
+    The store dimension is joined here, to at most one row per store and
+    week, so the sales rows themselves are never shuffled by store alone
+    (where one large store would land in a single task).
+    """
+    weights = cur.groupBy("Store", "Date").agg(F.count(F.lit(1)).alias("_rows"))
+    cov = current_features(features).withColumnRenamed("IsHoliday", "_cov_flag")
+    store = current_stores(stores).select("Store", "Type", "Size")
+    return weights.join(cov, ["Store", "Date"], "left").join(store, ["Store"], "left")
+
+
+def weighted_medians(attrs: DataFrame, median_method: str = "exact") -> DataFrame:
+    """Medians of the covariates over sales rows, from store-week rows and their counts.
+
+    Each store-week value counts once per current sales row of that week, so
+    this equals the median over the joined sales rows while reading one row
+    per store-week.
+    """
+    if median_method == "approx":
+        return approx_column_medians(attrs, COVARIATES)
+    return attrs.agg(*[F.percentile(F.col(c), F.lit(0.5), F.col("_rows")).cast("double").alias(c)
+                       for c in COVARIATES])
+
+
 def panel_before_drop(sales: DataFrame, features: DataFrame, stores: DataFrame,
                       median_method: str = "exact") -> DataFrame:
     """Every current sales key with joined, imputed covariates and all features."""
-    panel = series_panel(sales)
-    cov = current_features(features).withColumnRenamed("IsHoliday", "_cov_flag")
-    panel = panel.join(cov, ["Store", "Date"], "left")
-    store = current_stores(stores).select("Store", "Type", "Size")
-    panel = panel.join(store, ["Store"], "left")
+    cur = current_sales(sales)
+    attrs = store_week_attributes(cur, features, stores)
+    medians = approx_column_medians(series_panel(cur).join(attrs, ["Store", "Date"], "left"), COVARIATES) \
+        if median_method == "approx" else weighted_medians(attrs)
+    panel = series_panel(cur).join(attrs.drop("_rows"), ["Store", "Date"], "left")
     panel = panel.withColumn("IsHoliday", F.greatest(F.col("_sales_flag"), F.col("_cov_flag")).cast("int"))
-    if median_method == "approx":
-        medians = approx_column_medians(panel, COVARIATES)
-    else:
-        medians = column_medians(panel, COVARIATES)
     panel = impute_median(panel, COVARIATES, 0.0, medians)
     return panel.select(*PANEL_COLUMNS)
 

@@ -19,7 +19,8 @@ from panelcast.operators.impute import approx_column_medians, column_medians, im
 from panelcast.operators.joins import join_covariates as left_join_covariates
 from panelcast.operators.joins import join_stores as left_join_stores
 from panelcast.operators.windows import lag_columns, rolling_columns, row_in_series
-from panelcast.plans.panel import CURRENT_FEATURES_SQL, CURRENT_SALES_SQL, SALES_FLAG_SQL
+from panelcast.plans.panel import (CURRENT_FEATURES_SQL, CURRENT_SALES_SQL, SALES_FLAG_SQL,
+                                   store_week_attributes, weighted_medians)
 from panelcast.sources.tables import load_inputs
 
 
@@ -65,9 +66,12 @@ def sales_with_covariates(sales: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def covariate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: exact medians of the four covariates over the sales rows they join."""
-    sales, features, _ = load_inputs(spark, data_dir)
-    return column_medians(sales_with_covariates(sales, features), COVARIATES)
+    """Job: exact medians of the four covariates over the sales rows they join.
+
+    Computed from one row per store-week weighted by its current sales rows.
+    """
+    sales, features, stores = load_inputs(spark, data_dir)
+    return weighted_medians(store_week_attributes(current_sales(sales), features, stores))
 
 
 def approx_covariate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +82,9 @@ def approx_covariate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: covariates of each current sales key with nulls filled by medians."""
-    sales, features, _ = load_inputs(spark, data_dir)
-    out = impute_median(sales_with_covariates(sales, features), COVARIATES, 0.0)
+    sales, features, stores = load_inputs(spark, data_dir)
+    medians = weighted_medians(store_week_attributes(current_sales(sales), features, stores))
+    out = impute_median(sales_with_covariates(sales, features), COVARIATES, 0.0, medians)
     return out.select("Store", "Dept", "Date", *COVARIATES)
 
 

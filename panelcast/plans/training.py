@@ -62,9 +62,11 @@ log = logging.getLogger("panelcast")
 
 KEY_COLUMNS = ("Store", "Dept", "Date")
 # Training rows per partition when laying out the training set.  Each tree
-# learner task holds split statistics of up to maxMemoryInMB, so partitions
-# follow the data size rather than the number of cores.
-ROWS_PER_TRAINING_PARTITION = 100_000
+# learner task holds split statistics of up to maxMemoryInMB, so small sets
+# stay in few partitions; large sets use the cluster's cores, with at most
+# MAX_ROWS_PER_TRAINING_PARTITION rows in a partition.
+ROWS_PER_TRAINING_PARTITION = 25_000
+MAX_ROWS_PER_TRAINING_PARTITION = 1_000_000
 SCORED_COLUMNS = (*KEY_COLUMNS, TARGET, PREDICTION)
 
 
@@ -166,7 +168,9 @@ def training_layout(spark: SparkSession, train: DataFrame, rows: int) -> DataFra
     """Deterministic partitioning and row order of a training set."""
     import math
 
-    parts = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
+    wanted = math.ceil(rows / ROWS_PER_TRAINING_PARTITION)
+    cap = max(spark.sparkContext.defaultParallelism, math.ceil(rows / MAX_ROWS_PER_TRAINING_PARTITION))
+    parts = max(1, min(wanted, cap))
     return train.repartition(parts, "Store", "Dept").sortWithinPartitions(*KEY_COLUMNS)
 
 
