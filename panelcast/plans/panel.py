@@ -133,8 +133,8 @@ def complete_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_incomplete(pre, (TARGET, *FEATURES)).select("Store", "Dept", "Date", TARGET)
 
 
-# Reference SQL (DuckDB) for the panel, over views store_sales, store_features
-# and store_info.  The fragments are shared by the other reference queries.
+# SQL (DuckDB) stating the panel, over views store_sales, store_features
+# and store_info.  The fragments are shared by the other result statements.
 CURRENT_SALES_SQL = """
 current_sales AS (
   SELECT Store, Dept, Date, Weekly_Sales, IsHoliday, loaded_at, source_file

@@ -138,7 +138,7 @@ def series_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_in_series(current_sales(sales).select("Store", "Dept", "Date"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# SQL (DuckDB) stating the results of the jobs above.
 _NUM = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 

@@ -232,7 +232,7 @@ SELECT Store, rank, Dept, total_sales FROM r WHERE rank <= 5"""
 
 
 def _decompose_sql(source: str, by: tuple[str, ...]) -> str:
-    """Reference SQL of the classical decomposition over a weekly series CTE."""
+    """SQL (DuckDB) of the classical decomposition over a weekly series CTE."""
     p = ", ".join(by) if by else "1"
     sel = (", ".join(by) + ", ") if by else ""
     return source + f""",

@@ -267,7 +267,7 @@ def resume_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return panel_t.latest()
 
 
-# Reference SQL (DuckDB) of the final tables, once every landed row is read.
+# SQL (DuckDB) stating the final tables, once every landed row is read.
 
 LATE_ROWS_SQL = """
 SELECT Store, Dept, Date, loaded_at,

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference query."""
+"""Comparison of a Spark result with the DuckDB statement of the expected result."""
 
 from __future__ import annotations
 
