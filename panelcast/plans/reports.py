@@ -149,7 +149,7 @@ def departments_per_store(sales: DataFrame, lg_k: int = 12) -> DataFrame:
     agg = keyed.groupBy("Store").agg(
         F.count(F.lit(1)).alias("rows"),
         F.hll_sketch_agg("Dept", lg_k).alias("_d"),
-        F.hll_sketch_agg("Date", lg_k).alias("_t"))
+        F.hll_sketch_agg(F.unix_date("Date"), lg_k).alias("_t"))
     return agg.select("Store", "rows", F.hll_sketch_estimate("_d").alias("departments"),
                       F.hll_sketch_estimate("_t").alias("dates"))
 
