@@ -20,16 +20,27 @@ from panelcast.functions.numbers import nan_to_null, parse_decimal
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (),
-                   extra: Sequence[Column] = ()) -> DataFrame:
+                   extra: Sequence[Column] = (), keep: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the greatest row by ``order`` then by every column.
 
     Struct comparison in Spark is field by field with null lowest, which is
     exactly the tie rule.  ``extra`` adds aggregate columns over each key.
+    ``keep`` limits the output to those columns; the compared struct then
+    ends at the last kept column, since the maximum over a prefix of the
+    fields has the same values in those fields.  This keeps wide columns the
+    caller does not need out of the shuffle and the sort.
     """
     rest = [c for c in df.columns if c not in keys]
     ranked = list(order) + [c for c in rest if c not in order]
-    row = F.max(F.struct(*[F.col(c) for c in ranked])).alias("_row")
-    agg = df.groupBy(*keys).agg(row, *extra)
+    if keep is not None:
+        last = max([ranked.index(c) for c in keep] + [len(order) - 1])
+        ranked = ranked[:last + 1]
+        rest = [c for c in rest if c in keep]
+    if ranked:
+        row = [F.max(F.struct(*[F.col(c) for c in ranked])).alias("_row")]
+    else:
+        row = []
+    agg = df.groupBy(*keys).agg(*row, *extra) if (row or extra) else df.select(*keys).distinct()
     extra_names = [c for c in agg.columns if c not in (*keys, "_row")]
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest], *extra_names)
 
@@ -42,21 +53,26 @@ def with_keys(sales: DataFrame, keys: Sequence[str] = SALES_KEYS) -> DataFrame:
     return sales.where(cond)
 
 
-def current_sales(sales: DataFrame, versions: bool = False,
-                  partition_by_series: bool = True) -> DataFrame:
+def current_sales(sales: DataFrame, versions: bool = False, partition_by_series: bool = True,
+                  columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (Store, Dept, Date): the latest load of each sales figure.
 
     Rows with a null key are left out.  The rows are hash-partitioned by
     series (Store, Dept) before the key aggregation, so the series windows
     that usually follow reuse this exchange instead of shuffling again.  A
     series is at most a few hundred weeks, so no partition grows with a hot
-    store.  ``versions`` adds the number of distinct ``loaded_at`` per key.
+    store.  ``versions`` adds the number of distinct ``loaded_at`` per key;
+    ``columns`` keeps only those value columns (see :func:`latest_per_key`).
     """
     df = with_keys(sales)
+    if columns is not None:
+        ranked = ["loaded_at"] + [c for c in df.columns if c not in (*SALES_KEYS, "loaded_at")]
+        need = ranked[:max([ranked.index(c) for c in columns] + [0]) + 1]
+        df = df.select(*SALES_KEYS, *need)
     if partition_by_series:
         df = df.repartition(*SERIES_KEYS)
     extra = [F.size(F.collect_set("loaded_at")).alias("versions")] if versions else []
-    return latest_per_key(df, SALES_KEYS, ("loaded_at",), extra)
+    return latest_per_key(df, SALES_KEYS, ("loaded_at",), extra, keep=columns)
 
 
 def typed_features(features: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ def weighted_medians(attrs: DataFrame, median_method: str = "exact") -> DataFram
 def panel_before_drop(sales: DataFrame, features: DataFrame, stores: DataFrame,
                       median_method: str = "exact") -> DataFrame:
     """Every current sales key with joined, imputed covariates and all features."""
-    cur = current_sales(sales)
-    attrs = store_week_attributes(cur, features, stores)
+    cur = current_sales(sales, columns=(TARGET, "IsHoliday"))
+    attrs = store_week_attributes(current_sales(sales, columns=()), features, stores)
     medians = approx_column_medians(series_panel(cur).join(attrs, ["Store", "Date"], "left"), COVARIATES) \
         if median_method == "approx" else weighted_medians(attrs)
     panel = series_panel(cur).join(attrs.drop("_rows"), ["Store", "Date"], "left")

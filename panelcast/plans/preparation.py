@@ -45,7 +45,7 @@ def covariate_flags(features: DataFrame) -> DataFrame:
 
 def reconciled_flags(sales: DataFrame, features: DataFrame) -> DataFrame:
     """Current sales keys with sales, covariate and merged holiday flags."""
-    cur = current_sales(sales).select("Store", "Dept", "Date", TARGET, F.col("IsHoliday").alias("raw"),
+    cur = current_sales(sales, columns=(TARGET, "IsHoliday")).select("Store", "Dept", "Date", TARGET, F.col("IsHoliday").alias("raw"),
                                       sales_flag("IsHoliday").alias("sales_flag"))
     out = cur.join(covariate_flags(features), ["Store", "Date"], "left")
     return out.withColumn("IsHoliday", F.greatest("sales_flag", "covariate_flag").cast("int"))
@@ -60,7 +60,7 @@ def reconcile_holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_with_covariates(sales: DataFrame, features: DataFrame) -> DataFrame:
     """Current sales keys, each with its current typed covariate row (or nulls)."""
-    cur = current_sales(sales).select("Store", "Dept", "Date")
+    cur = current_sales(sales, columns=()).select("Store", "Dept", "Date")
     cov = current_features(features).select("Store", "Date", *COVARIATES)
     return cur.join(cov, ["Store", "Date"], "left")
 
@@ -71,7 +71,7 @@ def covariate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     Computed from one row per store-week weighted by its current sales rows.
     """
     sales, features, stores = load_inputs(spark, data_dir)
-    return weighted_medians(store_week_attributes(current_sales(sales), features, stores))
+    return weighted_medians(store_week_attributes(current_sales(sales, columns=()), features, stores))
 
 
 def approx_covariate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def approx_covariate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: covariates of each current sales key with nulls filled by medians."""
     sales, features, stores = load_inputs(spark, data_dir)
-    medians = weighted_medians(store_week_attributes(current_sales(sales), features, stores))
+    medians = weighted_medians(store_week_attributes(current_sales(sales, columns=()), features, stores))
     out = impute_median(sales_with_covariates(sales, features), COVARIATES, 0.0, medians)
     return out.select("Store", "Dept", "Date", *COVARIATES)
 
@@ -91,7 +91,7 @@ def impute_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: current sales left-joined to every raw covariate row of the store-week."""
     sales, features, _ = load_inputs(spark, data_dir)
-    cur = current_sales(sales).select("Store", "Dept", "Date", TARGET, "IsHoliday")
+    cur = current_sales(sales, columns=(TARGET, "IsHoliday")).select("Store", "Dept", "Date", TARGET, "IsHoliday")
     out = left_join_covariates(cur, features)
     return out.select("Store", "Dept", "Date", TARGET, "IsHoliday_x", "Temperature", "Fuel_Price",
                       *MARKDOWNS, "CPI", "Unemployment", "IsHoliday_y")
@@ -100,7 +100,7 @@ def join_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: current sales left-joined to every raw row of their store."""
     sales, _, stores = load_inputs(spark, data_dir)
-    cur = current_sales(sales).select("Store", "Dept", "Date", TARGET)
+    cur = current_sales(sales, columns=(TARGET,)).select("Store", "Dept", "Date", TARGET)
     return left_join_stores(cur, stores).select("Store", "Dept", "Date", TARGET, "Type", "Size", "updated_at")
 
 
@@ -114,28 +114,28 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: sales 1, 2, 3, 4, 12 and 52 rows earlier in each series."""
     sales, _, _ = load_inputs(spark, data_dir)
-    cur = current_sales(sales).select("Store", "Dept", "Date", TARGET)
+    cur = current_sales(sales, columns=(TARGET,)).select("Store", "Dept", "Date", TARGET)
     return cur.withColumns(lag_columns())
 
 
 def rolling_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: mean of the previous 3, 7 and 13 rows of each series."""
     sales, _, _ = load_inputs(spark, data_dir)
-    cur = current_sales(sales).select("Store", "Dept", "Date", TARGET)
+    cur = current_sales(sales, columns=(TARGET,)).select("Store", "Dept", "Date", TARGET)
     return cur.withColumns(rolling_columns(std=False)).drop(TARGET)
 
 
 def rolling_std_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: sample deviation of the previous 3, 7 and 13 rows of each series."""
     sales, _, _ = load_inputs(spark, data_dir)
-    cur = current_sales(sales).select("Store", "Dept", "Date", TARGET)
+    cur = current_sales(sales, columns=(TARGET,)).select("Store", "Dept", "Date", TARGET)
     return cur.withColumns(rolling_columns(mean=False)).drop(TARGET)
 
 
 def series_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: position of each current row within its series, in date order."""
     sales, _, _ = load_inputs(spark, data_dir)
-    return row_in_series(current_sales(sales).select("Store", "Dept", "Date"))
+    return row_in_series(current_sales(sales, columns=()).select("Store", "Dept", "Date"))
 
 
 # SQL (DuckDB) stating the results of the jobs above.

@@ -58,7 +58,7 @@ def late_arrivals(spark: SparkSession, data_dir: str, max_delay_days: float = 7)
 def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: per store, current rows without a covariate row, and whether it is described."""
     sales, features, stores = load_inputs(spark, data_dir)
-    cur = current_sales(sales).select("Store", "Date")
+    cur = current_sales(sales, columns=()).select("Store", "Date")
     cov_keys = features.select("Store", "Date").distinct().withColumn("_has", F.lit(True))
     per_store = (cur.join(cov_keys, ["Store", "Date"], "left")
                  .groupBy("Store").agg(F.count(F.lit(1)).alias("rows"),
@@ -116,7 +116,7 @@ def duplicate_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series_weeks(sales: DataFrame) -> DataFrame:
-    cur = current_sales(sales).select(*SERIES_KEYS, "Date", TARGET)
+    cur = current_sales(sales, columns=(TARGET,)).select(*SERIES_KEYS, "Date", TARGET)
     return cur.groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).cast("int").alias("rows"),
         F.count_if(F.col(TARGET).isNull()).cast("int").alias("null_sales"),

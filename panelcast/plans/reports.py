@@ -23,7 +23,7 @@ from panelcast.sources.tables import load_inputs
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, _, _ = load_inputs(spark, data_dir)
-    return current_sales(sales).select("Store", "Dept", "Date", TARGET)
+    return current_sales(sales, columns=(TARGET,)).select("Store", "Dept", "Date", TARGET)
 
 
 def total_sales_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def store_type_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     so the join sees one row per store and week.
     """
     sales, _, stores = load_inputs(spark, data_dir)
-    cur = current_sales(sales)
+    cur = current_sales(sales, columns=(TARGET,))
     per_store = cur.groupBy("Store", monday_week("Date").alias("week")).agg(F.sum(cents(TARGET)).alias("_c"))
     fmt = current_stores(stores).select("Store", F.coalesce(clean_store_type("Type"), F.lit("UNKNOWN"))
                                         .alias("store_type"))

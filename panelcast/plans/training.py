@@ -399,7 +399,7 @@ def forecast_training_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     write_table(spark, scored, "scored_test_rows", out_dir and f"{out_dir}/scored_test_rows")
     write_table(spark, totals_per_date(scored), "actual_vs_predicted",
                 out_dir and f"{out_dir}/actual_vs_predicted")
-    national = seasonal_decompose(weekly_totals(current_sales(sales)))
+    national = seasonal_decompose(weekly_totals(current_sales(sales, columns=(TARGET,))))
     write_table(spark, national, "national_decomposition", out_dir and f"{out_dir}/national_decomposition")
     log.info("rows: %d current, %d dropped, %d train, %d test", run.panel_rows_before_drop,
              run.panel_rows_before_drop - run.panel_rows, run.train_rows, run.test_rows)
@@ -422,7 +422,7 @@ def dashboard_model_comparison(spark: SparkSession, data_dir: str, out_dir: str
     sales, features, stores = load_inputs(spark, data_dir)
     run = train_candidates(spark, sales, features, stores, out_dir=out_dir)  # always retrains
     save_model(spark, run.best, out_dir and f"{out_dir}/models")
-    national = seasonal_decompose(weekly_totals(current_sales(sales)))
+    national = seasonal_decompose(weekly_totals(current_sales(sales, columns=(TARGET,))))
     write_table(spark, national, "national_decomposition", out_dir and f"{out_dir}/national_decomposition")
     parts = None
     for r in run.trained:
