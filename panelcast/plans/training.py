@@ -392,7 +392,8 @@ def forecast_training_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     from panelcast.operators.resample import weekly_totals
 
     sales, features, stores = load_inputs(spark, data_dir)
-    run = train_candidates(spark, sales, features, stores, out_dir=out_dir)
+    key = (spark.sparkContext.applicationId, data_dir, out_dir)
+    run = train_candidates(spark, sales, features, stores, out_dir=out_dir, reuse_key=key)
     best = run.best
     save_model(spark, best, out_dir and f"{out_dir}/models")
     scored = run.scored(best)

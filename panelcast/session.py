@@ -36,12 +36,23 @@ def build_session(master: str | None = None, app_name: str = "panelcast",
     return spark
 
 
+class CheckpointFolderMissing(RuntimeError):
+    """A cluster job needs a shared checkpoint folder and none is configured."""
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if unset."""
+    """Return the shared checkpoint folder.
+
+    A machine-local folder is chosen only in local mode when nothing is
+    configured; on a cluster the setting must name shared storage.
+    """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise CheckpointFolderMissing(
+                f"set {CHECKPOINT_CONF} to a folder on shared storage (for example an object store path)")
         configured = tempfile.mkdtemp(prefix="panelcast-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -91,6 +91,17 @@ def normalize_columns(df: DataFrame, aliases: dict[str, str] | None = None) -> D
     return df.toDF(*names).select(*[F.col(f"`{c}`") for c in keep])
 
 
+def ensure_columns(df: DataFrame, defaults: dict[str, tuple[object, T.DataType]]) -> DataFrame:
+    """Add each absent column with its default value and type.
+
+    For example ``{"IsHoliday": (0, IntegerType())}`` adds a zero flag when
+    an export has none; a covariate default of ``(None, DoubleType())`` adds
+    an all-null column that later imputation fills.
+    """
+    absent = {c: F.lit(v).cast(t) for c, (v, t) in defaults.items() if c not in df.columns}
+    return df.withColumns(absent) if absent else df
+
+
 def _cast(c: str, dtype: T.DataType, text_input: bool):
     col = F.col(f"`{c}`")
     if not text_input or isinstance(dtype, T.StringType):
@@ -130,13 +141,11 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str | None = None
     if missing:
         raise MissingInputError(f"input {name} at {path} lacks required columns {missing}")
     text_input = fmt == "csv"
-    cols = []
-    for field in declared.fields:
-        if field.name in raw.columns:
-            cols.append(_cast(field.name, field.dataType, text_input).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    present = set(raw.columns)
+    raw = ensure_columns(raw, {f.name: (None, f.dataType) for f in declared.fields})
+    return raw.select(*[
+        (_cast(f.name, f.dataType, text_input) if f.name in present else F.col(f.name)).alias(f.name)
+        for f in declared.fields])
 
 
 def read_sales(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
