@@ -22,6 +22,8 @@ JOBS = {
     "dashboard": training.dashboard_model_comparison,
     "backtest": training.rolling_origin_backtest,
     "leaderboard": training.compare_models,
+    "lag-gain": training.lag_feature_gain,
+    "importance": training.forest_feature_importance,
     "score": training.score_test_rows,
     "audit": evaluation.row_audit,
     "holdout": evaluation.holdout_rmse,

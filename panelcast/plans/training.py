@@ -494,3 +494,54 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str,
             rows.append((k, last, name, position, int(counts["tr"]), int(counts["te"]), value, rank_of[position]))
     return spark.createDataFrame(rows, "origin int, cutoff_date date, model string, position int, "
                                        "train_rows bigint, test_rows bigint, rmse double, rank int")
+
+
+# Feature groups compared by the lag-feature ablation.
+BASE_FEATURES = FEATURES[:12]
+SERIES_FEATURES = FEATURES[12:]
+
+
+def lag_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: what the lag and rolling features add to the least-squares model.
+
+    Fits least squares on the same split with the 12 calendar, holiday and
+    covariate features only, and with all 24 features.  One row per feature
+    set: feature_set, features, rmse, and gain = 1 - rmse / rmse without the
+    series features.
+    """
+    checkpoint_dir(spark)
+    sales, features, stores = load_inputs(spark, data_dir)
+    panel_path, _, _ = write_panel(spark, sales, features, stores)
+    panel = spark.read.parquet(panel_path)
+    cutoff = cutoff_days(panel)
+    n_train, _ = split_counts(panel, cutoff)
+    train, test = time_split(panel, cutoff)
+    train = training_layout(spark, train.select(*KEY_COLUMNS, TARGET, *FEATURES), n_train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
+    try:
+        for name, cols in (("calendar_and_covariates", BASE_FEATURES), ("all_features", FEATURES)):
+            assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
+            fitted = Pipeline(stages=[assembler, linear_regression()]).fit(train)
+            value = fitted.transform(test).agg(rmse_column(TARGET, PREDICTION).alias("r")).first()["r"]
+            rows.append((name, len(cols), float(value)))
+    finally:
+        train.unpersist()
+    base = rows[0][2]
+    return spark.createDataFrame([(n, k, r, 1.0 - r / base if base else None) for n, k, r in rows],
+                                 "feature_set string, features int, rmse double, gain double")
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str, depth: int = 10) -> DataFrame:
+    """Job: impurity importance of each feature in the fitted random forest.
+
+    One row per feature: feature, importance (summing to 1 over features) and
+    rank (1 = most important, ties to the earlier feature).
+    """
+    run = training_run(spark, data_dir, [("RandomForest", lambda: random_forest(depth))])
+    forest = run.trained[0].fitted.stages[-1]
+    weights = forest.featureImportances.toArray().tolist()
+    order = sorted(range(len(FEATURES)), key=lambda i: (-weights[i], i))
+    rank = {i: r for r, i in enumerate(order, start=1)}
+    return spark.createDataFrame([(FEATURES[i], float(weights[i]), rank[i]) for i in range(len(FEATURES))],
+                                 "feature string, importance double, rank int")

@@ -80,3 +80,16 @@ def test_backtest_ranks_each_origin(spark, planted):
     for o in origins:
         ranks = sorted(r["rank"] for r in bt if r["origin"] == o)
         assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_lag_features_add_accuracy_on_a_seasonal_signal(spark, planted):
+    rows = {r["feature_set"]: r for r in training.lag_feature_gain(spark, planted).collect()}
+    assert rows["calendar_and_covariates"]["features"] == 12 and rows["all_features"]["features"] == 24
+    assert rows["all_features"]["rmse"] < rows["calendar_and_covariates"]["rmse"]
+    assert rows["calendar_and_covariates"]["gain"] == 0.0
+
+
+def test_forest_importances_cover_every_feature(spark, planted):
+    imp = training.forest_feature_importance(spark, planted, depth=4).collect()
+    assert len(imp) == 24 and sorted(r["rank"] for r in imp) == list(range(1, 25))
+    assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
