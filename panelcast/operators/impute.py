@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.quantiles import exact_weighted_quantile
 
-def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+
+def column_medians(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row with the exact median of each column, nulls skipped.
 
     An even count averages the middle pair; a column without values gives
-    null.  Spark's ``median`` keeps a map of distinct values per partition
-    and merges the maps, so its memory follows the number of distinct values
-    of a column, not the number of rows.
+    null.  ``weight`` names an integer column counting each row that many
+    times.  Each median comes from :func:`exact_weighted_quantile`, so no
+    task holds more than a bounded share of a column's distinct values.
     """
-    return df.agg(*[F.median(F.col(c)).cast("double").alias(c) for c in cols])
+    table = df.select(*cols, *([weight] if weight else [])).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        values = tuple(exact_weighted_quantile(table, c, 0.5, weight) for c in cols)
+    finally:
+        table.unpersist()
+    return df.sparkSession.createDataFrame([values], ", ".join(f"`{c}` double" for c in cols))
 
 
 def approx_column_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:

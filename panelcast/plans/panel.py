@@ -67,12 +67,13 @@ def weighted_medians(attrs: DataFrame, median_method: str = "exact") -> DataFram
 
     Each store-week value counts once per current sales row of that week, so
     this equals the median over the joined sales rows while reading one row
-    per store-week.
+    per store-week.  Exact medians use :func:`exact_weighted_quantile`, whose
+    memory per task stays bounded however many distinct values a covariate
+    has.  Returns one row with a column per covariate (null without values).
     """
     if median_method == "approx":
         return approx_column_medians(attrs, COVARIATES)
-    return attrs.agg(*[F.percentile(F.col(c), F.lit(0.5), F.col("_rows")).cast("double").alias(c)
-                       for c in COVARIATES])
+    return column_medians(attrs, COVARIATES, weight="_rows")
 
 
 def panel_before_drop(sales: DataFrame, features: DataFrame, stores: DataFrame,

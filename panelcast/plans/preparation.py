@@ -15,7 +15,7 @@ from panelcast.functions.calendar import calendar_columns
 from panelcast.functions.flags import covariate_flag, sales_flag
 from panelcast.functions.numbers import parse_decimal
 from panelcast.operators.current import current_features, current_sales
-from panelcast.operators.impute import approx_column_medians, column_medians, impute_median
+from panelcast.operators.impute import approx_column_medians, impute_median
 from panelcast.operators.joins import join_covariates as left_join_covariates
 from panelcast.operators.joins import join_stores as left_join_stores
 from panelcast.operators.windows import lag_columns, rolling_columns, row_in_series

@@ -173,3 +173,20 @@ def test_decomposition_parts_add_up(spark):
     df = spark.createDataFrame(rows, "Store long, week int, total_sales double")
     for r in seasonal_decompose(df, by=("Store",)).collect():
         assert r["trend"] + r["seasonal"] + r["residual"] == pytest.approx(r["observed"], abs=1e-7)
+
+
+def test_exact_weighted_quantile_bucketed_path_equals_direct(spark):
+    import numpy as np
+
+    from panelcast.operators.quantiles import exact_weighted_quantile
+
+    rows = [(float((i * 7919) % 613) / 7.0, 1 + i % 4) for i in range(1500)] + [(None, 3)]
+    df = spark.createDataFrame(rows, "x double, k long")
+    expanded = np.repeat([r[0] for r in rows[:-1]], [r[1] for r in rows[:-1]])
+    for q in (0.5, 0.8, 0.03):
+        want = float(np.quantile(expanded, q))
+        assert exact_weighted_quantile(df, "x", q, "k") == pytest.approx(want, abs=1e-12)
+        # tiny limits force the bucketed path: sketch bounds, bucket totals, exact ranks in one bucket
+        assert exact_weighted_quantile(df, "x", q, "k", exact_limit=5, bucket_size=40) == pytest.approx(want, abs=1e-12)
+    empty = spark.createDataFrame([(None, 1)], "x double, k long")
+    assert exact_weighted_quantile(empty, "x", 0.5, "k") is None
