@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import TARGET
-from panelcast.operators.current import with_keys
 from panelcast.operators.metrics import rmse_column
 from panelcast.operators.split import approx_date_cutoff as approx_cutoff_of
 from panelcast.operators.split import cutoff_days, date_cutoff as cutoff_of, split_column, split_counts, time_split as split_of
@@ -74,10 +73,6 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(F.inline("_r"), "rows").select("predictor", "rows", "rmse")
 
 
-def current_row_count(sales: DataFrame) -> DataFrame:
-    return with_keys(sales).select("Store", "Dept", "Date").distinct()
-
-
 DATE_CUTOFF_SQL = PANEL_CTE_SQL + """
 SELECT count(*) AS rows, quantile_cont(CAST(Date - DATE '1970-01-01' AS DOUBLE), 0.8) AS cutoff_days,
   DATE '1970-01-01' + CAST(floor(quantile_cont(CAST(Date - DATE '1970-01-01' AS DOUBLE), 0.8)) AS INTEGER)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.config import COVARIATES, LAGS, MARKDOWNS, ROLLING_WINDOWS, TARGET
+from panelcast.config import COVARIATES, MARKDOWNS, TARGET
 from panelcast.functions.calendar import calendar_columns
 from panelcast.functions.flags import covariate_flag, sales_flag
 from panelcast.functions.numbers import parse_decimal

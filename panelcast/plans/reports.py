@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import SERIES_KEYS, TARGET
 from panelcast.functions.calendar import monday_week
-from panelcast.operators.current import clean_store_type, current_sales, current_stores, with_keys
+from panelcast.operators.current import clean_store_type, current_sales, current_stores
 from panelcast.operators.decompose import seasonal_decompose
 from panelcast.operators.resample import cents, weekly_totals
 from panelcast.plans.panel import CURRENT_SALES_SQL, CURRENT_STORES_SQL, SALES_FLAG_SQL

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import calendar_columns, monday_week
 from panelcast.functions.flags import sales_flag
