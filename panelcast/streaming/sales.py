@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from panelcast.config import SALES_KEYS, SERIES_KEYS, TARGET
 from panelcast.functions.calendar import monday_week
 from panelcast.functions.flags import sales_flag
-from panelcast.operators.merge import merge_current
+from panelcast.operators.merge import CURRENT_COLUMNS, merge_current
 from panelcast.operators.resample import cents
 from panelcast.operators.windows import lag_columns, rolling_columns
 from panelcast.plans.ingest import quarantine
@@ -36,7 +36,7 @@ from panelcast.plans.output import run_folder
 from panelcast.plans.panel import CURRENT_SALES_SQL, build_panel
 from panelcast.plans.quality import delay_days
 from panelcast.sources.tables import SALES_SCHEMA, load_inputs, table_path
-from panelcast.streaming.tables import AppendTable, SnapshotTable, keyed, stream_source_path
+from panelcast.streaming.tables import AppendTable, ChangelogTable, SnapshotTable, keyed, stream_source_path
 
 log = logging.getLogger("panelcast")
 
@@ -74,6 +74,43 @@ def _merge_into(current: SnapshotTable, batch: DataFrame, batch_id: int) -> Data
     return current.latest()
 
 
+def current_sales_updates(stream: DataFrame) -> DataFrame:
+    """Streaming current sales: per key the latest load and the set of load times.
+
+    Spark's state store keeps one row per key between micro-batches
+    (checkpointed with the query); in update mode each batch emits only the
+    keys it changed, with their new full value.
+    """
+    rows = keyed(stream, SALES_KEYS)
+    agg = rows.groupBy(*SALES_KEYS).agg(
+        F.max(F.struct("loaded_at", TARGET, "IsHoliday", "source_file")).alias("_row"),
+        F.array_sort(F.collect_set("loaded_at")).alias("loads"))
+    return agg.select(*SALES_KEYS, "_row.Weekly_Sales", "_row.IsHoliday", "_row.loaded_at",
+                      "_row.source_file", "loads")
+
+
+CURRENT_SCHEMA = ("Store bigint, Dept int, Date date, Weekly_Sales double, IsHoliday string, "
+                  "loaded_at timestamp, source_file string, loads array<timestamp>, batch_id bigint")
+
+
+def maintain_current_sales(spark: SparkSession, stream: DataFrame, changes: ChangelogTable,
+                           checkpoint: str, on_batch: Callable[[DataFrame, int], None] | None = None):
+    """Run the stateful current-sales stream, committing each batch's changed keys."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes.commit(batch_id, batch.select(*CURRENT_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
+        if on_batch is not None:
+            on_batch(batch, batch_id)
+
+    writer = (current_sales_updates(stream).writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    writer.start().awaitTermination()
+
+
+def read_current(changes: ChangelogTable) -> DataFrame:
+    return changes.current(SALES_KEYS, CURRENT_SCHEMA)
+
+
 class SalesStreamJob:
     """Folders of one streaming job: checkpoint plus its output tables."""
 
@@ -98,32 +135,38 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
                         source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Job: land sales files continuously into the current sales table.
 
-    Rows without a full key go only to the quarantine table (with the reason);
-    the others are upserted by key, the latest load winning.
+    Rows without a full key go only to the quarantine table (with the
+    reason); the others are upserted by key, the latest load winning.  Two
+    queries read the same landing folder, each with its own checkpoint: a
+    stateless one for quarantine and a stateful one for the current table.
     """
     job = SalesStreamJob(spark, "stream_sales_ingest", out_dir)
-    current, bad = job.snapshot("current_sales"), job.append("quarantine")
+    bad, changes = job.append("quarantine"), ChangelogTable(spark, f"{job.root}/current_sales")
+    src = _source(data_dir, source)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
         bad.commit(batch_id, quarantine(batch, SALES_KEYS))
-        _merge_into(current, batch, batch_id)
 
-    run_stream(sales_stream(spark, _source(data_dir, source), max_files_per_trigger), handle, job.checkpoint)
-    return current_sales_view(current.latest())
+    run_stream(sales_stream(spark, src, max_files_per_trigger), quarantine_batch, job.checkpoint + "/quarantine")
+    maintain_current_sales(spark, sales_stream(spark, src, max_files_per_trigger), changes,
+                           job.checkpoint + "/current")
+    return current_sales_view(read_current(changes))
 
 
 def stream_latest_sales_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                source: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Job: upsert each micro-batch into the current sales table by key."""
-    job = SalesStreamJob(spark, "stream_latest_sales_upsert", out_dir)
-    current = job.snapshot("current_sales")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(current, batch, batch_id)
+    """Job: upsert each micro-batch into the current sales table by key.
 
-    run_stream(sales_stream(spark, _source(data_dir, source), max_files_per_trigger), handle, job.checkpoint)
-    return current.latest().select(*SALES_KEYS, TARGET, "loaded_at", (F.size("loads") > 1).alias("restated"))
+    The state store holds each key's current row; every batch commits only
+    the keys it changed, and the table reads each key's newest change.
+    """
+    job = SalesStreamJob(spark, "stream_latest_sales_upsert", out_dir)
+    changes = ChangelogTable(spark, f"{job.root}/current_sales")
+    maintain_current_sales(spark, sales_stream(spark, _source(data_dir, source), max_files_per_trigger),
+                           changes, job.checkpoint)
+    return read_current(changes).select(*SALES_KEYS, TARGET, "loaded_at",
+                                        (F.size("loads") > 1).alias("restated"))
 
 
 LATE_SCHEMA = "Store bigint, Dept int, Date date, loaded_at timestamp, delay_days double, source_file string"
@@ -163,27 +206,38 @@ def stream_store_week_totals(spark: SparkSession, data_dir: str, out_dir: str |
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Job: weekly totals per store of current figures, restatements replacing.
 
-    Each batch recomputes only the store-weeks it touched, from the current
-    sales table, and replaces those rows of the totals table.
+    Each batch recomputes only the store-weeks whose keys it changed, from the
+    current rows of those store-weeks, and replaces those rows of the totals
+    table (one row per store and week).
     """
     job = SalesStreamJob(spark, "stream_store_week_totals", out_dir)
-    current, totals = job.snapshot("current_sales"), job.snapshot("store_week_totals")
+    changes = ChangelogTable(spark, f"{job.root}/current_sales")
+    totals = job.snapshot("store_week_totals")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_into(current, batch, batch_id)
+    def update_totals(batch: DataFrame, batch_id: int) -> None:
         if totals.is_committed(batch_id):
             return
-        touched = keyed(batch, SALES_KEYS).select("Store", monday_week("Date").alias("week")).distinct()
-        fresh = store_week_totals(merged.withColumn("week", monday_week("Date"))
-                                  .join(touched, ["Store", "week"], "left_semi").drop("week"))
+        touched = batch.select("Store", monday_week("Date").alias("week")).distinct()
+        log_rows = changes.read(CURRENT_SCHEMA).withColumn("week", monday_week("Date"))
+        in_touched = log_rows.join(touched, ["Store", "week"], "left_semi").drop("week")
+        fresh = store_week_totals(changes_current(in_touched))
         old = totals.latest(before=batch_id)
         new = fresh if old is None else old.join(touched, ["Store", "week"], "left_anti").unionByName(fresh)
         totals.commit(batch_id, new)
 
-    run_stream(sales_stream(spark, _source(data_dir, source), max_files_per_trigger), handle, job.checkpoint)
+    maintain_current_sales(spark, sales_stream(spark, _source(data_dir, source), max_files_per_trigger),
+                           changes, job.checkpoint, update_totals)
     return totals.latest()
 
 
+def changes_current(change_rows: DataFrame) -> DataFrame:
+    """Newest change per key among the given changelog rows."""
+    values = [c for c in change_rows.columns if c not in (*SALES_KEYS, "batch_id")]
+    newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")
+    return change_rows.groupBy(*SALES_KEYS).agg(newest).select(
+        *SALES_KEYS, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def series_latest_features(current: DataFrame) -> DataFrame:
     """Per series, its newest row with lag and rolling features over the series."""
     cur = current.select(*SERIES_KEYS, "Date", TARGET)
@@ -197,23 +251,25 @@ def stream_series_latest_features(spark: SparkSession, data_dir: str, out_dir: s
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Job: for every series, its newest week with current lag and rolling features.
 
-    A batch recomputes only the series it touched; a restated older week
-    changes that series' features.
+    A batch recomputes only the series whose keys it changed; a restated
+    older week changes that series' features.
     """
     job = SalesStreamJob(spark, "stream_series_latest_features", out_dir)
-    current, latest = job.snapshot("current_sales"), job.snapshot("series_latest")
+    changes = ChangelogTable(spark, f"{job.root}/current_sales")
+    latest = job.snapshot("series_latest")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_into(current, batch, batch_id)
+    def update_series(batch: DataFrame, batch_id: int) -> None:
         if latest.is_committed(batch_id):
             return
-        touched = keyed(batch, SALES_KEYS).select(*SERIES_KEYS).distinct()
-        fresh = series_latest_features(merged.join(touched, list(SERIES_KEYS), "left_semi"))
+        touched = batch.select(*SERIES_KEYS).distinct()
+        in_touched = changes.read(CURRENT_SCHEMA).join(touched, list(SERIES_KEYS), "left_semi")
+        fresh = series_latest_features(changes_current(in_touched))
         old = latest.latest(before=batch_id)
         new = fresh if old is None else old.join(touched, list(SERIES_KEYS), "left_anti").unionByName(fresh)
         latest.commit(batch_id, new)
 
-    run_stream(sales_stream(spark, _source(data_dir, source), max_files_per_trigger), handle, job.checkpoint)
+    maintain_current_sales(spark, sales_stream(spark, _source(data_dir, source), max_files_per_trigger),
+                           changes, job.checkpoint, update_series)
     return latest.latest()
 
 
