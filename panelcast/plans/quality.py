@@ -21,12 +21,18 @@ from panelcast.sources.tables import load_inputs
 
 
 def duplicate_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: sales keys landed more than once, copies apart from restatements."""
+    """Job: sales keys landed more than once, copies apart from restatements.
+
+    Identical rows are counted first (grouping by every column, nulls equal),
+    then each key is reduced over its distinct rows.  Both aggregations
+    group by supersets of the key, so one exchange by key serves both.
+    """
     sales, _, _ = load_inputs(spark, data_dir)
-    all_cols = F.struct(*[F.col(c) for c in sales.columns])
-    per_key = with_keys(sales).groupBy(*SALES_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set(all_cols)).alias("_distinct"),
+    distinct_rows = (with_keys(sales).repartition(*SALES_KEYS)
+                     .groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    per_key = distinct_rows.groupBy(*SALES_KEYS).agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("_distinct"),
         F.size(F.collect_set("loaded_at")).cast("long").alias("loads"),
         F.size(F.collect_set(TARGET)).cast("long").alias("sales_values"),
         F.min("loaded_at").alias("first_loaded"),
