@@ -19,7 +19,9 @@ Candidates, in registration order:
   least-squares fit: its predictions agree with an SVD least-squares solve
   to about 1e-11 relative.  Predictions are unique and are what is compared.
 * ``RandomForest``: 100 bootstrapped regression trees, all features at every
-  split, variance splits, seed 0; depth is a parameter (default 10).
+  split, variance splits, seed 0; depth is a parameter (default 10).  Node
+  ids of the training rows are cached between levels (same trees, about a
+  quarter less time on deep forests).
 * ``BoostedTreesDeep``: squared-error boosting, 100 rounds, effective
   learning rate 0.3, depth 6.
 * ``BoostedTreesLight``: squared-error boosting, 100 rounds, effective
@@ -84,7 +86,8 @@ def linear_regression() -> LinearRegression:
 def random_forest(depth: int = 10, trees: int = 100, seed: int = 0) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="features", labelCol=TARGET, predictionCol=PREDICTION,
                                  numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
-                                 subsamplingRate=1.0, maxDepth=depth, impurity="variance", seed=seed)
+                                 subsamplingRate=1.0, maxDepth=depth, impurity="variance", seed=seed,
+                                 cacheNodeIds=True, checkpointInterval=10)
 
 
 def boosted_trees_deep(rounds: int = 100, seed: int = 0) -> GBTRegressor:
