@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.operators.quantiles import exact_weighted_quantile
+from panelcast.operators.quantiles import exact_weighted_quantiles
 
 
 def column_medians(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -16,14 +15,11 @@ def column_medians(df: DataFrame, cols: Sequence[str], weight: str | None = None
 
     An even count averages the middle pair; a column without values gives
     null.  ``weight`` names an integer column counting each row that many
-    times.  Each median comes from :func:`exact_weighted_quantile`, so no
+    times.  Each median comes from :func:`exact_weighted_quantiles`, so no
     task holds more than a bounded share of a column's distinct values.
     """
-    table = df.select(*cols, *([weight] if weight else [])).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        values = tuple(exact_weighted_quantile(table, c, 0.5, weight) for c in cols)
-    finally:
-        table.unpersist()
+    found = exact_weighted_quantiles(df, list(cols), 0.5, weight)
+    values = tuple(found[c] for c in cols)
     return df.sparkSession.createDataFrame([values], ", ".join(f"`{c}` double" for c in cols))
 
 

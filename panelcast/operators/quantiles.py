@@ -26,13 +26,6 @@ EXACT_LIMIT = 1_000_000
 BUCKET_SIZE = 1_000_000
 
 
-def weighted_histogram(df: DataFrame, value: str, weight: str | None = None) -> DataFrame:
-    """Distinct non-null values with their total weight (columns v, w)."""
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    return (df.where(F.col(value).isNotNull() & (w > 0))
-            .groupBy(F.col(value).cast("double").alias("v")).agg(F.sum(w).alias("w")))
-
-
 def _value_at(ranked: list[tuple[float, int]], offset: int, pos: int) -> float:
     """Value at weight position ``pos`` given (value, weight) rows sorted by value."""
     seen = offset
@@ -43,47 +36,71 @@ def _value_at(ranked: list[tuple[float, int]], offset: int, pos: int) -> float:
     return ranked[-1][0]
 
 
-def exact_weighted_quantile(df: DataFrame, value: str, q: float, weight: str | None = None,
-                            exact_limit: int = EXACT_LIMIT, bucket_size: int = BUCKET_SIZE) -> float | None:
-    """The exact ``q`` quantile of ``value`` with integer ``weight`` per row."""
-    hist = weighted_histogram(df, value, weight).persist()
+def _bucketed_quantile(hist: DataFrame, d: int, n: int, q: float, bucket_size: int) -> float:
+    """Exact quantile of a large weighted histogram (columns v, w), bucket by bucket."""
+    h = q * (n - 1)
+    lo = math.floor(h)
+    hi = min(lo + 1, n - 1)
+    buckets = max(2, math.ceil(d / bucket_size))
+    probs = [i / buckets for i in range(1, buckets)]
+    accuracy = max(10_000, 10 * buckets)
+    bounds = hist.agg(F.percentile_approx("v", probs, accuracy).alias("b")).first()["b"]
+    splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(hist)
+    totals = sorted((int(r["bucket"]), int(r["w"])) for r in
+                    bucketed.groupBy("bucket").agg(F.sum("w").alias("w")).collect())
+    before, start = {}, 0
+    for b, w in totals:
+        before[b] = start
+        start += w
+
+    def bucket_of(pos: int) -> int:
+        chosen = totals[0][0]
+        for b, _ in totals:
+            if before[b] <= pos:
+                chosen = b
+        return chosen
+
+    values = {}
+    for pos in {lo, hi}:
+        b = bucket_of(pos)
+        rows = bucketed.where(F.col("bucket") == float(b)).select("v", "w").orderBy("v").collect()
+        values[pos] = _value_at([(r["v"], int(r["w"])) for r in rows], before[b], pos)
+    return values[lo] + (h - lo) * (values[hi] - values[lo])
+
+
+def exact_weighted_quantiles(df: DataFrame, cols: list[str] | tuple[str, ...], q: float,
+                             weight: str | None = None, exact_limit: int = EXACT_LIMIT,
+                             bucket_size: int = BUCKET_SIZE) -> dict[str, float | None]:
+    """The exact ``q`` quantile of each column, with integer ``weight`` per row.
+
+    All columns share one long-format histogram, so a few jobs serve them all.
+    """
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v"))
+                                for c in cols])).alias("_p")
+    long = df.select(pairs, w.alias("_w")).select("_p.name", "_p.v", "_w")
+    hist = (long.where(F.col("v").isNotNull() & (F.col("_w") > 0))
+            .groupBy("name", "v").agg(F.sum("_w").alias("w")).persist())
     try:
-        stats = hist.agg(F.count(F.lit(1)).alias("d"), F.sum("w").alias("n")).first()
-        d, n = int(stats["d"]), int(stats["n"] or 0)
-        if n == 0:
-            return None
-        if d <= exact_limit:
-            return float(hist.agg(F.percentile(F.col("v"), F.lit(q), F.col("w")).alias("p")).first()["p"])
-        h = q * (n - 1)
-        lo = math.floor(h)
-        hi = min(lo + 1, n - 1)
-        buckets = max(2, math.ceil(d / bucket_size))
-        probs = [i / buckets for i in range(1, buckets)]
-        accuracy = max(10_000, 10 * buckets)
-        bounds = hist.agg(F.percentile_approx("v", probs, accuracy).alias("b")).first()["b"]
-        splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(hist)
-        totals = sorted((int(r["bucket"]), int(r["w"])) for r in
-                        bucketed.groupBy("bucket").agg(F.sum("w").alias("w")).collect())
-        before, start = {}, 0
-        for b, w in totals:
-            before[b] = start
-            start += w
-
-        def bucket_of(pos: int) -> int:
-            chosen = totals[0][0]
-            for b, _ in totals:
-                if before[b] <= pos:
-                    chosen = b
-            return chosen
-
-        values = {}
-        for pos in {lo, hi}:
-            b = bucket_of(pos)
-            rows = (bucketed.where(F.col("bucket") == float(b)).select("v", "w")
-                    .orderBy("v").collect())
-            values[pos] = _value_at([(r["v"], int(r["w"])) for r in rows], before[b], pos)
-        return values[lo] + (h - lo) * (values[hi] - values[lo])
+        stats = {r["name"]: (int(r["d"]), int(r["n"])) for r in
+                 hist.groupBy("name").agg(F.count(F.lit(1)).alias("d"), F.sum("w").alias("n")).collect()}
+        out: dict[str, float | None] = {c: None for c in cols}
+        small = [c for c, (d, _) in stats.items() if d <= exact_limit]
+        if small:
+            direct = hist.where(F.col("name").isin(small)).groupBy("name").agg(
+                F.percentile(F.col("v"), F.lit(q), F.col("w")).alias("p")).collect()
+            out.update({r["name"]: float(r["p"]) for r in direct})
+        for c, (d, n) in stats.items():
+            if d > exact_limit:
+                part = hist.where(F.col("name") == c).select("v", "w")
+                out[c] = _bucketed_quantile(part, d, n, q, bucket_size)
+        return out
     finally:
         hist.unpersist()
 
+
+def exact_weighted_quantile(df: DataFrame, value: str, q: float, weight: str | None = None,
+                            exact_limit: int = EXACT_LIMIT, bucket_size: int = BUCKET_SIZE) -> float | None:
+    """The exact ``q`` quantile of one column with integer ``weight`` per row."""
+    return exact_weighted_quantiles(df, [value], q, weight, exact_limit, bucket_size)[value]
