@@ -243,6 +243,18 @@ def train_candidates(spark: SparkSession, sales: DataFrame, features: DataFrame,
     return run
 
 
+def panel_table(spark: SparkSession, data_dir: str) -> str:
+    """Path of the panel written for ``data_dir`` in this application, writing it if needed."""
+    key = (spark.sparkContext.applicationId, data_dir, None)
+    if key not in _PANELS:
+        sales, features, stores = load_inputs(spark, data_dir)
+        path, before, after = write_panel(spark, sales, features, stores)
+        panel = spark.read.parquet(path)
+        cutoff = cutoff_days(panel)
+        _PANELS[key] = (path, before, after, cutoff, *split_counts(panel, cutoff))
+    return _PANELS[key][0]
+
+
 def training_run(spark: SparkSession, data_dir: str, candidates=None, out_dir: str | None = None,
                  reuse: bool = True) -> TrainingRun:
     """Train on a folder of input tables, reusing this application's earlier fits."""
@@ -461,9 +473,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str,
     from panelcast.operators.split import last_train_date
 
     checkpoint_dir(spark)
-    sales, features, stores = load_inputs(spark, data_dir)
-    panel_path, _, _ = write_panel(spark, sales, features, stores)
-    panel = spark.read.parquet(panel_path)
+    panel = spark.read.parquet(panel_table(spark, data_dir))
     days = F.percentile(F.unix_date("Date").cast("double"), F.array(*[F.lit(float(q)) for q in origins]))
     cutoffs = panel.agg(days.alias("c")).first()["c"]
     candidates = list(candidates or candidate_estimators())
@@ -513,9 +523,7 @@ def lag_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     series features.
     """
     checkpoint_dir(spark)
-    sales, features, stores = load_inputs(spark, data_dir)
-    panel_path, _, _ = write_panel(spark, sales, features, stores)
-    panel = spark.read.parquet(panel_path)
+    panel = spark.read.parquet(panel_table(spark, data_dir))
     cutoff = cutoff_days(panel)
     n_train, _ = split_counts(panel, cutoff)
     train, test = time_split(panel, cutoff)

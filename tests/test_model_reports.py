@@ -93,3 +93,10 @@ def test_forest_importances_cover_every_feature(spark, planted):
     imp = training.forest_feature_importance(spark, planted, depth=4).collect()
     assert len(imp) == 24 and sorted(r["rank"] for r in imp) == list(range(1, 25))
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
+
+
+def test_backtest_origins_move_forward(spark, planted):
+    bt = training.rolling_origin_backtest(spark, planted).collect()
+    cut = {r["origin"]: r["cutoff_date"] for r in bt}
+    train = {r["origin"]: r["train_rows"] for r in bt}
+    assert cut[1] < cut[2] < cut[3] and train[1] < train[2] < train[3]
