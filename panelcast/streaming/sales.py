@@ -90,7 +90,7 @@ def current_sales_updates(stream: DataFrame) -> DataFrame:
 
 
 CURRENT_SCHEMA = ("Store bigint, Dept int, Date date, Weekly_Sales double, IsHoliday string, "
-                  "loaded_at timestamp, source_file string, loads array<timestamp>, batch_id bigint")
+                  "loaded_at timestamp, source_file string, loads array<timestamp>, batch_id bigint, week date")
 
 
 def maintain_current_sales(spark: SparkSession, stream: DataFrame, changes: ChangelogTable,
@@ -98,7 +98,8 @@ def maintain_current_sales(spark: SparkSession, stream: DataFrame, changes: Chan
     """Run the stateful current-sales stream, committing each batch's changed keys."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes.commit(batch_id, batch.select(*CURRENT_COLUMNS).withColumn("batch_id", F.lit(batch_id)))
+        changes.commit(batch_id, batch.select(*CURRENT_COLUMNS).withColumns(
+            {"batch_id": F.lit(batch_id), "week": monday_week("Date")}))
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -107,8 +108,13 @@ def maintain_current_sales(spark: SparkSession, stream: DataFrame, changes: Chan
     writer.start().awaitTermination()
 
 
+def sales_changelog(spark: SparkSession, root: str) -> ChangelogTable:
+    """Changed current-sales rows per batch, partitioned by Monday week."""
+    return ChangelogTable(spark, f"{root}/current_sales", partition_by=("week",))
+
+
 def read_current(changes: ChangelogTable) -> DataFrame:
-    return changes.current(SALES_KEYS, CURRENT_SCHEMA)
+    return changes.current(SALES_KEYS, CURRENT_SCHEMA).drop("week")
 
 
 class SalesStreamJob:
@@ -141,7 +147,7 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     stateless one for quarantine and a stateful one for the current table.
     """
     job = SalesStreamJob(spark, "stream_sales_ingest", out_dir)
-    bad, changes = job.append("quarantine"), ChangelogTable(spark, f"{job.root}/current_sales")
+    bad, changes = job.append("quarantine"), sales_changelog(spark, job.root)
     src = _source(data_dir, source)
 
     def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
@@ -162,7 +168,7 @@ def stream_latest_sales_upsert(spark: SparkSession, data_dir: str, out_dir: str
     the keys it changed, and the table reads each key's newest change.
     """
     job = SalesStreamJob(spark, "stream_latest_sales_upsert", out_dir)
-    changes = ChangelogTable(spark, f"{job.root}/current_sales")
+    changes = sales_changelog(spark, job.root)
     maintain_current_sales(spark, sales_stream(spark, _source(data_dir, source), max_files_per_trigger),
                            changes, job.checkpoint)
     return read_current(changes).select(*SALES_KEYS, TARGET, "loaded_at",
@@ -211,19 +217,23 @@ def stream_store_week_totals(spark: SparkSession, data_dir: str, out_dir: str |
     table (one row per store and week).
     """
     job = SalesStreamJob(spark, "stream_store_week_totals", out_dir)
-    changes = ChangelogTable(spark, f"{job.root}/current_sales")
+    changes = sales_changelog(spark, job.root)
     totals = job.snapshot("store_week_totals")
 
     def update_totals(batch: DataFrame, batch_id: int) -> None:
         if totals.is_committed(batch_id):
             return
-        touched = batch.select("Store", monday_week("Date").alias("week")).distinct()
-        log_rows = changes.read(CURRENT_SCHEMA).withColumn("week", monday_week("Date"))
+        touched = batch.select("Store", monday_week("Date").alias("week")).distinct().persist()
+        # the weeks a batch touches are bounded by the calendar, not by the data;
+        # filtering on them prunes the changelog to those weeks' files
+        weeks = [r["week"] for r in touched.select("week").distinct().collect()]
+        log_rows = changes.read(CURRENT_SCHEMA).where(F.col("week").isin(weeks))
         in_touched = log_rows.join(touched, ["Store", "week"], "left_semi").drop("week")
         fresh = store_week_totals(changes_current(in_touched))
         old = totals.latest(before=batch_id)
         new = fresh if old is None else old.join(touched, ["Store", "week"], "left_anti").unionByName(fresh)
         totals.commit(batch_id, new)
+        touched.unpersist()
 
     maintain_current_sales(spark, sales_stream(spark, _source(data_dir, source), max_files_per_trigger),
                            changes, job.checkpoint, update_totals)
@@ -255,14 +265,14 @@ def stream_series_latest_features(spark: SparkSession, data_dir: str, out_dir: s
     older week changes that series' features.
     """
     job = SalesStreamJob(spark, "stream_series_latest_features", out_dir)
-    changes = ChangelogTable(spark, f"{job.root}/current_sales")
+    changes = sales_changelog(spark, job.root)
     latest = job.snapshot("series_latest")
 
     def update_series(batch: DataFrame, batch_id: int) -> None:
         if latest.is_committed(batch_id):
             return
         touched = batch.select(*SERIES_KEYS).distinct()
-        in_touched = changes.read(CURRENT_SCHEMA).join(touched, list(SERIES_KEYS), "left_semi")
+        in_touched = changes.read(CURRENT_SCHEMA).drop("week").join(touched, list(SERIES_KEYS), "left_semi")
         fresh = series_latest_features(changes_current(in_touched))
         old = latest.latest(before=batch_id)
         new = fresh if old is None else old.join(touched, list(SERIES_KEYS), "left_anti").unionByName(fresh)
