@@ -108,9 +108,13 @@ def maintain_current_sales(spark: SparkSession, stream: DataFrame, changes: Chan
     writer.start().awaitTermination()
 
 
-def sales_changelog(spark: SparkSession, root: str) -> ChangelogTable:
-    """Changed current-sales rows per batch, partitioned by Monday week."""
-    return ChangelogTable(spark, f"{root}/current_sales", partition_by=("week",))
+def sales_changelog(spark: SparkSession, root: str, by_week: bool = False) -> ChangelogTable:
+    """Changed current-sales rows per batch, optionally partitioned by Monday week.
+
+    Week partitions let a reader of a few weeks skip the rest of the log, at
+    the price of more files per batch.
+    """
+    return ChangelogTable(spark, f"{root}/current_sales", partition_by=("week",) if by_week else ())
 
 
 def read_current(changes: ChangelogTable) -> DataFrame:
@@ -217,7 +221,7 @@ def stream_store_week_totals(spark: SparkSession, data_dir: str, out_dir: str |
     table (one row per store and week).
     """
     job = SalesStreamJob(spark, "stream_store_week_totals", out_dir)
-    changes = sales_changelog(spark, job.root)
+    changes = sales_changelog(spark, job.root, by_week=True)
     totals = job.snapshot("store_week_totals")
 
     def update_totals(batch: DataFrame, batch_id: int) -> None:
