@@ -54,7 +54,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise CheckpointFolderMissing(
                 f"set {CHECKPOINT_CONF} to a folder on shared storage (for example an object store path)")
         configured = tempfile.mkdtemp(prefix="panelcast-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
 
