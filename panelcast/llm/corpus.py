@@ -31,3 +31,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) ->
         .limit(rows)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def spare_name(frame: DataFrame, name: str) -> str:
+    """A column name that the frame doesn't have, for a helper column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

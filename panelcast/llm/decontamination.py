@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.bytespans import blocks, chain, word_hashes, words
-from panelcast.llm.corpus import read_table
+from panelcast.llm.corpus import read_table, spare_name
 
 #: Bytes between words: ASCII other than letters and digits.
 GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -163,8 +163,8 @@ def find_items(tests: TestSuffixes, text: Column) -> Column:
     return search(text)
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add the column ``found`` (see ``find_items``) to docs, for items (item_id, text).
+def find_contamination(docs: DataFrame, items: DataFrame, name: str = "found", window: int = WINDOW) -> DataFrame:
+    """Add the column ``name`` (see ``find_items``) to docs, for items (item_id, text).
 
     Items with a null item_id or text are left out.
     """
@@ -176,7 +176,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
         for part in range(parts)
     ]
     if parts == 1:
-        return docs.withColumn("found", found[0])
+        return docs.withColumn(name, found[0])
     best = F.array_max(F.transform(F.array(*found), lambda x: F.struct(x["longest"], -x["longest_at"])))
     together = F.struct(
         found[0]["n_words"].alias("n_words"),
@@ -185,7 +185,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
         best["longest"].alias("longest"),
         (-best["col2"]).alias("longest_at"),
     )
-    return docs.withColumn("found", together)
+    return docs.withColumn(name, together)
 
 
 def is_contaminated(found: Column) -> Column:
@@ -194,6 +194,12 @@ def is_contaminated(found: Column) -> Column:
     return (hit > 0) & (20 * hit >= found["n_words"])
 
 
+def without_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows and columns of docs that aren't contaminated."""
+    name = spare_name(docs, "found")
+    return find_contamination(docs, items, name).where(~is_contaminated(F.col(name))).select(*docs.columns)
+
+
 def match_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of every document with the benchmark items, and whether it is contaminated."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.bytespans import blocks, mix, word_hashes, words
 from panelcast.llm.corpus import in_fold, read_table
+from panelcast.llm.packing import pack, unpack
 from panelcast.plans.output import run_folder
 
 END = np.uint64(0x5A17_B0C3_9E21_0000)
@@ -36,18 +37,6 @@ HELD_OUT, WEIGHTS, COUNTS = 0, 1, 2
 BLOCK = "block long, texts array<struct<doc_id:long,part:int,n_tokens:int>>, vocabulary binary, tokens binary"
 
 
-def _pack(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of unsigned values, plane by plane, which compresses well."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
-
-
-def _unpack(data: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
-    out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, :width] = planes.T
-    return out.view("<u8").ravel()
-
-
 class Block(NamedTuple):
     """Sorted distinct words and bigrams of a block, and each token's place among them."""
 
@@ -76,7 +65,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             rank[order] = np.arange(len(order))
             texts = [{"doc_id": ids[k], "part": parts[k], "n_tokens": int(n)} for k, n in enumerate(count, block.first)]
             yield pa.RecordBatch.from_pylist(
-                [{"block": number, "texts": texts, "vocabulary": _pack(distinct[order] >> np.uint64(16), 6), "tokens": _pack(rank[places], 4)}],
+                [{"block": number, "texts": texts, "vocabulary": pack(distinct[order] >> np.uint64(16), 6), "tokens": pack(rank[places], 4)}],
                 pa.schema({
                     "block": pa.int64(),
                     "texts": pa.list_(pa.struct({"doc_id": pa.int64(), "part": pa.int32(), "n_tokens": pa.int32()})),
@@ -88,11 +77,11 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _open(row: dict) -> Block:
-    vocabulary = _unpack(row["vocabulary"], 6) << np.uint64(16)
+    vocabulary = unpack(row["vocabulary"], 6) << np.uint64(16)
     order = np.argsort(vocabulary)
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    word = rank[_unpack(row["tokens"], 4).astype(np.int64)]
+    word = rank[unpack(row["tokens"], 4).astype(np.int64)]
     distinct = vocabulary[order]
     end = int(np.searchsorted(distinct, END))
     context = np.r_[end, word[:-1]]
@@ -123,8 +112,8 @@ def _questions(buckets: int):
                     for bucket, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                         if low < high:
                             steps = np.diff(keys[low:high] >> np.uint64(16), prepend=np.uint64(0))
-                            own = [_pack(c[low:high], 4) for c in counts]
-                            rows.append({"bucket": bucket, "kind": kind, "block": row["block"], "keys": _pack(steps, 6), "weights": own[0], "counts": own[1]})
+                            own = [pack(c[low:high], 4) for c in counts]
+                            rows.append({"bucket": bucket, "kind": kind, "block": row["block"], "keys": pack(steps, 6), "weights": own[0], "counts": own[1]})
                 yield pa.RecordBatch.from_pylist(rows, pa.schema({"bucket": pa.int32(), "kind": pa.string(), "block": pa.int64(), "keys": pa.binary(), "weights": pa.binary(), "counts": pa.binary()}))
 
     return ask
@@ -133,19 +122,19 @@ def _questions(buckets: int):
 def _answers(asked: pa.Table) -> pa.Table:
     """Corpus counts for every block's keys, in the order asked."""
     rows = asked.to_pylist()
-    keys = [np.cumsum(_unpack(r["keys"], 6)) for r in rows]
+    keys = [np.cumsum(unpack(r["keys"], 6)) for r in rows]
     size = np.cumsum([len(k) for k in keys])[:-1]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = []
     for name in ("weights", "counts"):
-        own = np.concatenate([_unpack(r[name], 4) for r in rows]).astype(float)
+        own = np.concatenate([unpack(r[name], 4) for r in rows]).astype(float)
         totals.append(np.bincount(place, own, len(distinct)).astype(np.int64))
     known = int(((totals[0] + totals[1]) > 0).sum())
     parts = [np.split(t[place], size) for t in totals]
     return pa.table({
         "block": asked["block"],
         "answer": pa.array(
-            [{"kind": r["kind"], "bucket": r["bucket"], "known": known, "weights": _pack(w, 5), "counts": _pack(c, 5)} for r, w, c in zip(rows, *parts, strict=True)],
+            [{"kind": r["kind"], "bucket": r["bucket"], "known": known, "weights": pack(w, 5), "counts": pack(c, 5)} for r, w, c in zip(rows, *parts, strict=True)],
             pa.struct({"kind": pa.string(), "bucket": pa.int32(), "known": pa.int64(), "weights": pa.binary(), "counts": pa.binary()}),
         ),
     })
@@ -157,7 +146,7 @@ def _counted(row: dict) -> tuple[Block, dict[str, np.ndarray]]:
     for kind in "wp":
         own = sorted((a for a in row["answers"] if a["kind"] == kind), key=lambda a: a["bucket"])
         for name in ("weights", "counts"):
-            found[kind + name] = np.concatenate([_unpack(a[name], 5) for a in own]).astype(np.int64)
+            found[kind + name] = np.concatenate([unpack(a[name], 5) for a in own]).astype(np.int64)
     return _open(row), found
 
 

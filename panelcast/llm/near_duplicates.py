@@ -190,6 +190,15 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, least: Fraction =
     return signed.join(named, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
+    """The rows and columns of docs, with one document of each component: the smallest doc_id.
+
+    Equal rows of one document count as one.  Rows with a null doc_id stay.
+    """
+    others = near_duplicate_components(docs, size, least).where("component_id <> doc_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents: 4-word shingles, similarity 0.85 or more."""
     return near_duplicate_components(read_table(spark, data_dir, "documents"), 4, Fraction(85, 100))
