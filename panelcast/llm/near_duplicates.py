@@ -3,10 +3,13 @@
 1. Equal sets are folded into one class, so exact copies are never compared.
 2. Two sets that are similar enough share one of each set's rarest shingles.  Sets that share
    such a shingle meet in the cell of the smallest of them.
-3. A cell is searched by DivideSkip: for each set, its short inverted lists are merged and
+3. Each set has a bitmap of about one bit per shingle, which flips for every shingle that falls on
+   it.  Two bitmaps can't differ in more bits than the sets do in shingles, so sets without a
+   possible partner leave their cell before any whole set is moved.
+4. A cell is searched by DivideSkip: for each set, its short inverted lists are merged and
    counted, and only what may still reach the required overlap is probed for in the long lists
    by binary search.  Large cells are searched as pairs of blocks in separate tasks.
-4. The links found give connected components.
+5. The links found give connected components.
 
 "Rarest" only needs an order that all tasks share.  Shingles in a noticeable share of texts come
 last in it; their number is bounded by that share, so they can be sent to all tasks.  The order
@@ -74,7 +77,7 @@ def signed_sets(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, hashes, keys = [], [], []
+            counts, hashes, keys, maps = [], [], [], []
             for _, runs, offsets in shingle_sets(batch.column("text"), size):
                 count = np.diff(offsets)
                 sums = np.r_[np.uint64(0), np.cumsum(mix(runs), dtype=np.uint64)]
@@ -87,16 +90,47 @@ def signed_sets(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
                 first[np.unique(own, return_index=True)[1]] = True
                 kept = (place < prefix[owner]) & first[owner]
                 ends = np.r_[0, np.cumsum(np.bincount(owner[kept], minlength=len(count)))]
+                maps += bitmaps(runs, offsets)
                 counts.append(count)
                 hashes.append(own)
                 keys.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs[order][kept].view(np.int64))))
             if counts:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(np.concatenate(hashes).view(np.int64)), pa.concat_arrays(keys)],
-                    ["doc_id", "n_shingles", "class", "keys"],
+                    [batch.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(np.concatenate(hashes).view(np.int64)), pa.concat_arrays(keys), pa.array(maps)],
+                    ["doc_id", "n_shingles", "class", "keys", "bitmap"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, class long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, class long, keys array<long>, bitmap binary")
+
+
+def bitmaps(runs: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Parity bitmap of each set; its number of bits is a power of two, 64 at least."""
+    count = np.diff(offsets)
+    bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(count, 1))).astype(np.int64))
+    start = np.r_[0, np.cumsum(bits)]
+    owner = np.repeat(np.arange(len(count)), count)
+    at = start[owner] + (runs & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits(np.bincount(at, minlength=start[-1]).astype(np.uint8) & 1, bitorder="little").tobytes()
+    return [packed[a:b] for a, b in zip(start[:-1] // 8, start[1:] // 8, strict=True)]
+
+
+def possible_partners(size: np.ndarray, maps: list[bytes], side: np.ndarray, least: Fraction) -> np.ndarray:
+    """Which sets have a possible partner, judged by sizes and bitmaps."""
+    found = np.zeros(len(size), bool)
+    width = np.array([len(m) // 8 for m in maps])
+    two_sided = side.min() != side.max()
+    for words_ in np.unique(width):
+        own = np.flatnonzero((width == words_) | (width == 2 * words_))  # similar sets differ by one step at most
+        rows = np.stack([np.bitwise_xor.reduce(np.frombuffer(maps[k], np.uint64).reshape(-1, words_)) for k in own])
+        for first in range(0, len(own), 64):
+            part = own[first : first + 64]
+            total = size[part][:, None] + size[own]
+            apart = np.bitwise_count(rows[first : first + 64, None] ^ rows).sum(axis=2, dtype=np.int64)
+            fits = apart * (least.denominator + least.numerator) <= (least.denominator - least.numerator) * total
+            fits &= least.denominator * np.minimum(size[part][:, None], size[own]) >= least.numerator * np.maximum(size[part][:, None], size[own])
+            fits &= (side[part][:, None] != side[own]) if two_sided else (part[:, None] != own)
+            found[part] |= fits.any(axis=1)
+    return found
 
 
 def search_cell(sets: list[np.ndarray], side: np.ndarray, least: Fraction) -> np.ndarray:
@@ -149,7 +183,19 @@ def linked_classes(docs: DataFrame, signed: DataFrame, size: int, least: Fractio
     keyed = signed.select(F.explode("keys").alias("key"), "class")
     shared = keyed.groupBy("key").agg(F.min("class").alias("cell"), F.max("class").alias("last")).where("cell < last").drop("last")
     cells = written(keyed.join(shared, "key").select("cell", "class").distinct(), "cells")
-    holders = signed.join(cells.select("class").distinct(), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_SETS).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
+    placed = cells.join(parts, "cell").select("cell", "class", own.alias("side"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    placed = placed.withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")).drop("other")
+
+    def prune(cell: pa.Table) -> pa.Table:
+        kept = possible_partners(cell["n_shingles"].to_numpy(), cell["bitmap"].to_pylist(), cell["side"].to_numpy(), least)
+        return cell.select(["cell", "low", "high", "class", "side"]).filter(pa.array(kept))
+
+    maps = signed.where("n_shingles > 0").dropDuplicates(["class"]).select("class", "n_shingles", "bitmap")
+    pruned = placed.join(maps, "class").groupBy("cell", "low", "high").applyInArrow(prune, "cell long, low int, high int, class long, side int")
+    pruned = written(pruned, "cells")
+    holders = signed.join(pruned.select("class").distinct(), "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,11 +206,6 @@ def linked_classes(docs: DataFrame, signed: DataFrame, size: int, least: Fractio
             yield whole.filter(pa.compute.equal(whole["class"], whole["own"])).select(["class", "shingles"])
 
     sets = docs.select("doc_id", "text").join(holders, "doc_id").select("class", "text").mapInArrow(full_sets, "class long, shingles binary").dropDuplicates(["class"])
-    parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_SETS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    placed = cells.join(parts, "cell").select("cell", "class", own.alias("side"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    placed = placed.withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")).drop("other")
-
     def search(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("class")
         classes = cell["class"].to_numpy()
@@ -172,7 +213,7 @@ def linked_classes(docs: DataFrame, signed: DataFrame, size: int, least: Fractio
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": classes[linked], "b": classes[label[linked]]})
 
-    return placed.join(sets, "class").groupBy("cell", "low", "high").applyInArrow(search, "a long, b long")
+    return pruned.join(sets, "class").groupBy("cell", "low", "high").applyInArrow(search, "a long, b long")
 
 
 def near_duplicate_components(docs: DataFrame, size: int = 5, least: Fraction = Fraction(4, 5)) -> DataFrame:
