@@ -19,7 +19,7 @@ the same text are one document; rows with a null doc_id stay as they are.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +129,17 @@ def maximal_repeats(regions: list[bytes], counts: np.ndarray, length: int) -> It
             stack.append((depth, first))
 
 
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Maximal runs [start, end) covered by such spans."""
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(end, runs[-1][1])
+        else:
+            runs.append((start, end))
+    return runs
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, start, size) of repeated bytes; they may overlap."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -196,12 +207,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def repeats(table: pa.Table) -> pa.Table:
         ids, starts, texts = table["doc_id"].to_pylist(), table["start"].to_pylist(), table["bytes"].to_pylist()
         keep = [k for k, t in enumerate(texts) if len(t) >= length]
-        out = []
+        found: dict[int, set[tuple[int, int]]] = {}
         for size, members in maximal_repeats([texts[k] for k in keep], np.array([len(texts[k]) - length + 1 for k in keep], int), length) if keep else ():
             spots = {(ids[keep[r]], starts[keep[r]] + at) for r, at in members}
             spots.remove(min(spots))
-            out += [(doc_id, at, size) for doc_id, at in spots]
-        columns = list(zip(*dict.fromkeys(out), strict=True)) or [(), (), ()]
+            for doc_id, at in spots:
+                found.setdefault(doc_id, set()).add((at, at + size))
+        runs = [(doc_id, start, end - start) for doc_id, spans in found.items() for start, end in merged(spans)]
+        columns = list(zip(*runs, strict=True)) or [(), (), ()]
         return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("doc_id", "start", "size"), columns, strict=True)})
 
     texts = docs.join(asked, "doc_id").mapInArrow(cut, "doc_id long, start long, anchor long, bytes binary")
@@ -213,17 +226,6 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def merged(spans: list[dict]) -> list[tuple[int, int]]:
-    """Maximal runs [start, end) covered by spans of start and size."""
-    runs: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["start"] + s["size"]) for s in spans or ()):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = runs[-1][0], max(end, runs[-1][1])
-        else:
-            runs.append((start, end))
-    return runs
-
-
 def with_repeats(docs: DataFrame, name: str = "repeats", length: int = 100) -> DataFrame:
     """Add the column ``name``: an array of (start, size) byte spans to remove, or null."""
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias(name))
@@ -250,7 +252,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         out = []
         for text, own in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist(), strict=True):
             runs = []
-            for start, end in merged(own):
+            for start, end in merged((s["start"], s["start"] + s["size"]) for s in own or ()):
                 while start < end and text[start] & 0xC0 == 0x80:
                     start += 1
                 while end > start and end < len(text) and text[end] & 0xC0 == 0x80:
@@ -273,7 +275,7 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         for batch in batches:
             out = []
             for doc_id, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["repeats"].to_pylist(), strict=True):
-                runs = merged(spans)
+                runs = merged((s["start"], s["start"] + s["size"]) for s in spans or ())
                 out.append((doc_id, len(text or b""), sum(b - a for a, b in runs), len(runs), hashlib.sha256(kept_bytes(text or b"", runs)).hexdigest()))
             names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
             kinds = [pa.int64()] * 4 + [pa.string()]
