@@ -54,7 +54,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
         ids, parts = batch.column("doc_id").to_pylist(), batch.column("part").to_pylist()
-        for block in blocks(batch.column("text"), 8_000_000):
+        for block in blocks(batch.column("text"), 4_000_000):
             found = words(block)
             count = np.bincount(found.text, minlength=len(block.offsets) - 1) + 1
             tokens = np.full(count.sum(), END)
