@@ -1,14 +1,10 @@
 """Exact weighted quantiles whose memory does not grow with distinct values.
 
-Spark's exact ``percentile`` merges a map of every distinct value in one
-task.  Here the distinct values are first reduced to a weighted histogram
-(distributed).  When the histogram is small it is handed to ``percentile``
-directly.  Otherwise it is cut into buckets holding about ``bucket_size``
-distinct values each, using sketch quantiles of the histogram as bounds;
-the weight of every bucket is summed (one small row per bucket), the buckets
-holding the target positions are found from their running totals, and only
-the values of those buckets are ranked exactly.  No task ever holds more
-than about ``bucket_size`` values.
+The distinct values are reduced to a weighted histogram and cut into buckets
+of about ``bucket_size`` distinct values each, with sketch quantiles as bounds.
+The weight of every bucket is summed (one small row per bucket), running
+totals locate the buckets that hold the target positions, and the executors
+rank the values of those buckets alone.  Every size of input takes this path.
 
 The result is the value at position ``q * (n - 1)`` of the weight-expanded
 sorted values, linearly interpolated between neighbours, as in ``percentile``.
@@ -17,61 +13,16 @@ sorted values, linearly interpolated between neighbours, as in ``percentile``.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EXACT_LIMIT = 1_000_000
 BUCKET_SIZE = 1_000_000
 
 
-def _value_at(ranked: list[tuple[float, int]], offset: int, pos: int) -> float:
-    """Value at weight position ``pos`` given (value, weight) rows sorted by value."""
-    seen = offset
-    for v, w in ranked:
-        seen += w
-        if pos < seen:
-            return v
-    return ranked[-1][0]
-
-
-def _bucketed_quantile(hist: DataFrame, d: int, n: int, q: float, bucket_size: int) -> float:
-    """Exact quantile of a large weighted histogram (columns v, w), bucket by bucket."""
-    h = q * (n - 1)
-    lo = math.floor(h)
-    hi = min(lo + 1, n - 1)
-    buckets = max(2, math.ceil(d / bucket_size))
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 10 * buckets)
-    bounds = hist.agg(F.percentile_approx("v", probs, accuracy).alias("b")).first()["b"]
-    splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="v", outputCol="bucket").transform(hist)
-    totals = sorted((int(r["bucket"]), int(r["w"])) for r in
-                    bucketed.groupBy("bucket").agg(F.sum("w").alias("w")).collect())
-    before, start = {}, 0
-    for b, w in totals:
-        before[b] = start
-        start += w
-
-    def bucket_of(pos: int) -> int:
-        chosen = totals[0][0]
-        for b, _ in totals:
-            if before[b] <= pos:
-                chosen = b
-        return chosen
-
-    values = {}
-    for pos in {lo, hi}:
-        b = bucket_of(pos)
-        rows = bucketed.where(F.col("bucket") == float(b)).select("v", "w").orderBy("v").collect()
-        values[pos] = _value_at([(r["v"], int(r["w"])) for r in rows], before[b], pos)
-    return values[lo] + (h - lo) * (values[hi] - values[lo])
-
-
 def exact_weighted_quantiles(df: DataFrame, cols: list[str] | tuple[str, ...], q: float,
-                             weight: str | None = None, exact_limit: int = EXACT_LIMIT,
-                             bucket_size: int = BUCKET_SIZE) -> dict[str, float | None]:
+                             weight: str | None = None, bucket_size: int = BUCKET_SIZE) -> dict[str, float | None]:
     """The exact ``q`` quantile of each column, with integer ``weight`` per row.
 
     All columns share one long-format histogram, so a few jobs serve them all.
@@ -83,24 +34,46 @@ def exact_weighted_quantiles(df: DataFrame, cols: list[str] | tuple[str, ...], q
     hist = (long.where(F.col("v").isNotNull() & (F.col("_w") > 0))
             .groupBy("name", "v").agg(F.sum("_w").alias("w")).persist())
     try:
-        stats = {r["name"]: (int(r["d"]), int(r["n"])) for r in
-                 hist.groupBy("name").agg(F.count(F.lit(1)).alias("d"), F.sum("w").alias("n")).collect()}
+        largest = hist.groupBy("name").count().agg(F.max("count")).first()[0]
         out: dict[str, float | None] = {c: None for c in cols}
-        small = [c for c, (d, _) in stats.items() if d <= exact_limit]
-        if small:
-            direct = hist.where(F.col("name").isin(small)).groupBy("name").agg(
-                F.percentile(F.col("v"), F.lit(q), F.col("w")).alias("p")).collect()
-            out.update({r["name"]: float(r["p"]) for r in direct})
-        for c, (d, n) in stats.items():
-            if d > exact_limit:
-                part = hist.where(F.col("name") == c).select("v", "w")
-                out[c] = _bucketed_quantile(part, d, n, q, bucket_size)
+        if not largest:
+            return out
+        parts = max(2, math.ceil(largest / bucket_size))
+        bounds = hist.groupBy("name").agg(
+            F.percentile_approx("v", [k / parts for k in range(1, parts)], max(10_000, 10 * parts)).alias("b")).collect()
+        bucket = F.coalesce(*[F.when(F.col("name") == r["name"], sum(
+            (F.col("v") > b).cast("int") for b in sorted(set(r["b"])))) for r in bounds])
+        placed = hist.withColumn("bucket", bucket)
+        totals = defaultdict(list)
+        for r in placed.groupBy("name", "bucket").agg(F.sum("w").alias("w")).orderBy("name", "bucket").collect():
+            totals[r["name"]].append((r["bucket"], r["w"]))
+        wanted = []
+        share = {}
+        for name, own in totals.items():
+            n = sum(weight_ for _, weight_ in own)
+            low = math.floor(q * (n - 1))
+            share[name] = q * (n - 1) - low
+            for side, position in enumerate((low, min(low + 1, n - 1))):
+                before = 0
+                for number, weight_ in own:
+                    if position < before + weight_:
+                        wanted.append((name, number, side, position - before))
+                        break
+                    before += weight_
+        targets = df.sparkSession.createDataFrame(wanted, "name string, bucket int, side int, position long")
+        upto = Window.partitionBy("name", "bucket", "side").orderBy("v")
+        ranked = placed.join(F.broadcast(targets), ["name", "bucket"]).withColumn("upto", F.sum("w").over(upto))
+        found = {(r["name"], r["side"]): r["v"] for r in ranked.where("upto > position")
+                 .groupBy("name", "side").agg(F.min("v").alias("v")).collect()}
+        for name, part in share.items():
+            low, high = found[name, 0], found[name, 1]
+            out[name] = low + part * (high - low)
         return out
     finally:
         hist.unpersist()
 
 
 def exact_weighted_quantile(df: DataFrame, value: str, q: float, weight: str | None = None,
-                            exact_limit: int = EXACT_LIMIT, bucket_size: int = BUCKET_SIZE) -> float | None:
+                            bucket_size: int = BUCKET_SIZE) -> float | None:
     """The exact ``q`` quantile of one column with integer ``weight`` per row."""
-    return exact_weighted_quantiles(df, [value], q, weight, exact_limit, bucket_size)[value]
+    return exact_weighted_quantiles(df, [value], q, weight, bucket_size)[value]

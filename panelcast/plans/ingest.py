@@ -19,7 +19,7 @@ from panelcast.functions.numbers import nan_to_null, parse_decimal
 from panelcast.operators.current import clean_store_type, current_sales, latest_per_key
 from panelcast.operators.merge import merge_current
 from panelcast.plans.output import write_table
-from panelcast.sources.tables import read_features, read_sales, read_stores, table_path
+from panelcast.sources.tables import load_table
 
 
 def missing_key_reason(keys: tuple[str, ...]) -> Column:
@@ -44,7 +44,7 @@ def current_sales_table(sales: DataFrame) -> DataFrame:
 
 def ingest_sales_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: land the sales exports as the current sales table; quarantine bad keys."""
-    sales = read_sales(spark, table_path(data_dir, "store_sales"))
+    sales = load_table(spark, data_dir, "store_sales")
     write_table(spark, quarantine(sales, SALES_KEYS), "sales_quarantine",
                 out_dir and f"{out_dir}/sales_quarantine")
     path = write_table(spark, current_sales_table(sales), "current_sales", out_dir and f"{out_dir}/current_sales")
@@ -68,7 +68,7 @@ def current_covariate_table(features: DataFrame) -> DataFrame:
 
 def ingest_feature_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: land the covariate exports as a typed table, one row per store-week."""
-    features = read_features(spark, table_path(data_dir, "store_features"))
+    features = load_table(spark, data_dir, "store_features")
     write_table(spark, quarantine(features, ("Store", "Date")), "features_quarantine",
                 out_dir and f"{out_dir}/features_quarantine")
     path = write_table(spark, current_covariate_table(features), "current_features",
@@ -84,7 +84,7 @@ def current_store_table(stores: DataFrame) -> DataFrame:
 
 def ingest_store_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job: land the store dimension as one current row per store."""
-    stores = read_stores(spark, table_path(data_dir, "store_info"))
+    stores = load_table(spark, data_dir, "store_info")
     path = write_table(spark, current_store_table(stores), "current_stores", out_dir and f"{out_dir}/current_stores")
     return spark.read.parquet(path)
 
@@ -101,7 +101,7 @@ def merge_sales_corrections(spark: SparkSession, data_dir: str, as_of: dt.dateti
     version is written to a fresh folder, so re-running a batch only
     produces an identical table.
     """
-    sales = read_sales(spark, table_path(data_dir, "store_sales"))
+    sales = load_table(spark, data_dir, "store_sales")
     if as_of is not None:
         sales = sales.where(F.col("loaded_at") <= F.lit(as_of))
     base = spark.read.parquet(existing) if existing else None

@@ -91,11 +91,13 @@ def store_type_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_week_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: per department, mean sales in holiday weeks against other weeks."""
     sales, features, _ = load_inputs(spark, data_dir)
-    flags = reconciled_flags(sales, features).where(F.col(TARGET).isNotNull())
-    hol = F.col("IsHoliday") == 1
+    flags = reconciled_flags(sales, features)
+    sold = F.col(TARGET).isNotNull()
+    hol = (F.col("IsHoliday") == 1) & sold
+    other = (F.col("IsHoliday") != 1) & sold
     agg = flags.groupBy("Dept").agg(
-        F.count_if(hol).alias("holiday_rows"), F.count_if(~hol).alias("other_rows"),
-        F.sum(F.when(hol, cents(TARGET))).alias("_hc"), F.sum(F.when(~hol, cents(TARGET))).alias("_oc"))
+        F.count_if(hol).alias("holiday_rows"), F.count_if(other).alias("other_rows"),
+        F.sum(F.when(hol, cents(TARGET))).alias("_hc"), F.sum(F.when(other, cents(TARGET))).alias("_oc"))
     hm = F.col("_hc") / F.lit(100.0) / F.col("holiday_rows")
     om = F.col("_oc") / F.lit(100.0) / F.col("other_rows")
     agg = agg.withColumns({"holiday_mean": F.when(F.col("holiday_rows") > 0, hm),
@@ -212,14 +214,13 @@ GROUP BY ALL"""
 HOLIDAY_WEEK_LIFT_SQL = "WITH " + CURRENT_SALES_SQL + "," + COVARIATE_FLAGS_SQL + """,
 flagged AS (
   SELECT s.Dept, s.Weekly_Sales, greatest(""" + SALES_FLAG_SQL + """, c.covariate_flag) AS h
-  FROM current_sales s LEFT JOIN covariate_flags c ON s.Store = c.Store AND s.Date = c.Date
-  WHERE s.Weekly_Sales IS NOT NULL),
+  FROM current_sales s LEFT JOIN covariate_flags c ON s.Store = c.Store AND s.Date = c.Date),
 agg AS (
-  SELECT Dept, count(*) FILTER (WHERE h = 1) AS holiday_rows, count(*) FILTER (WHERE h = 0) AS other_rows,
+  SELECT Dept, count(Weekly_Sales) FILTER (WHERE h = 1) AS holiday_rows, count(Weekly_Sales) FILTER (WHERE h = 0) AS other_rows,
     sum(CAST(round(Weekly_Sales * 100) AS BIGINT)) FILTER (WHERE h = 1) / 100.0
-      / NULLIF(count(*) FILTER (WHERE h = 1), 0) AS holiday_mean,
+      / NULLIF(count(Weekly_Sales) FILTER (WHERE h = 1), 0) AS holiday_mean,
     sum(CAST(round(Weekly_Sales * 100) AS BIGINT)) FILTER (WHERE h = 0) / 100.0
-      / NULLIF(count(*) FILTER (WHERE h = 0), 0) AS other_mean
+      / NULLIF(count(Weekly_Sales) FILTER (WHERE h = 0), 0) AS other_mean
   FROM flagged GROUP BY Dept)
 SELECT *, CASE WHEN other_mean <> 0 THEN holiday_mean / other_mean - 1 END AS lift FROM agg"""
 

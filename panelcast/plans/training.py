@@ -41,9 +41,11 @@ same data and seed then give the same model whatever the upstream plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -51,24 +53,23 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from panelcast.config import FEATURES, PREDICTION, TARGET
 from panelcast.operators.metrics import rmse_column
-from panelcast.operators.split import cutoff_days, split_counts, time_split
+from panelcast.operators.split import EmptySplitError, cutoff_days, last_train_date, split_counts, time_split
 from panelcast.plans.output import run_folder, write_table
 from panelcast.plans.panel import write_panel
-from panelcast.session import checkpoint_dir
-from panelcast.sources.tables import load_inputs
+from panelcast.session import checkpoint_dir, work_dir
+from panelcast.sources.tables import input_version, load_inputs
 
 log = logging.getLogger("panelcast")
 
 KEY_COLUMNS = ("Store", "Dept", "Date")
-# Training rows per partition when laying out the training set.  Each tree
-# learner task holds split statistics of up to maxMemoryInMB, so small sets
-# stay in few partitions; large sets use the cluster's cores, with at most
-# MAX_ROWS_PER_TRAINING_PARTITION rows in a partition.
+
+# Rows of a training partition.  Seeded learners sample per partition, so the count must not
+# depend on the number of cores.
 ROWS_PER_TRAINING_PARTITION = 25_000
-MAX_ROWS_PER_TRAINING_PARTITION = 1_000_000
 SCORED_COLUMNS = (*KEY_COLUMNS, TARGET, PREDICTION)
 
 
@@ -168,12 +169,8 @@ _FITS: dict[tuple, CandidateResult] = {}
 
 
 def training_layout(spark: SparkSession, train: DataFrame, rows: int) -> DataFrame:
-    """Deterministic partitioning and row order of a training set."""
-    import math
-
-    wanted = math.ceil(rows / ROWS_PER_TRAINING_PARTITION)
-    cap = max(spark.sparkContext.defaultParallelism, math.ceil(rows / MAX_ROWS_PER_TRAINING_PARTITION))
-    parts = max(1, min(wanted, cap))
+    """Partitioning and row order of a training set, fixed by its rows alone."""
+    parts = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
     return train.repartition(parts, "Store", "Dept").sortWithinPartitions(*KEY_COLUMNS)
 
 
@@ -181,6 +178,43 @@ def _params_key(estimator) -> str:
     return repr(sorted((p.name, repr(v)) for p, v in estimator.extractParamMap().items()))
 
 
+def fit_candidates(spark: SparkSession, train: DataFrame, test: DataFrame, train_rows: int,
+                   candidates: Sequence[tuple[str, Callable[[], object]]],
+                   reuse_key: tuple | None = None) -> list[CandidateResult]:
+    """Fit and evaluate every candidate on one stored training set, side by side.
+
+    A small training set has few partitions, so fits submitted together keep
+    the cores busy.  ``reuse_key`` identifies the split; earlier fits for it
+    are reused.
+    """
+    train = training_layout(spark, train.select(*KEY_COLUMNS, TARGET, *FEATURES), train_rows)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(position: int, name: str, factory: Callable[[], object]) -> CandidateResult:
+        try:
+            estimator = factory()
+            key = (reuse_key, train_rows, name, _params_key(estimator))
+            if reuse_key and key in _FITS:
+                return replace(_FITS[key], position=position)
+            fitted = pipeline_for(estimator).fit(train)
+            value = fitted.transform(test).agg(rmse_column(TARGET, PREDICTION).alias("rmse")).first()["rmse"]
+            log.info("%s test RMSE %.4f", name, value)
+            result = CandidateResult(position, name, float(value), None, fitted)
+        except Exception as exc:  # a failing candidate is reported and skipped
+            log.warning("candidate %s failed: %s", name, exc)
+            return CandidateResult(position, name, None, f"{type(exc).__name__}: {exc}")
+        if reuse_key:
+            _FITS[key] = result
+        return result
+
+    try:
+        with ThreadPoolExecutor(len(candidates)) as pool:
+            jobs = [pool.submit(fit, k, name, factory) for k, (name, factory) in enumerate(candidates, start=1)]
+            return [job.result() for job in jobs]
+    finally:
+        train.unpersist()
+
+
 def train_candidates(spark: SparkSession, sales: DataFrame, features: DataFrame, stores: DataFrame,
                      candidates: Sequence[tuple[str, Callable[[], object]]] | None = None,
                      out_dir: str | None = None, reuse_key: tuple | None = None) -> TrainingRun:
@@ -208,35 +242,7 @@ def train_candidates(spark: SparkSession, sales: DataFrame, features: DataFrame,
     train, test = time_split(panel, cutoff)
     run = TrainingRun(panel_path, cutoff, before, after, n_train, n_test,
                       test.select(*KEY_COLUMNS, TARGET, *FEATURES))
-    train = training_layout(spark, train.select(*KEY_COLUMNS, TARGET, *FEATURES), n_train)
-    persisted = False
-    try:
-        for position, (name, factory) in enumerate(candidates, start=1):
-            fit_key = None
-            try:
-                estimator = factory()
-                fit_key = (reuse_key, name, _params_key(estimator)) if reuse_key else None
-                if fit_key in _FITS:
-                    prior = _FITS[fit_key]
-                    run.results.append(CandidateResult(position, name, prior.rmse, prior.error, prior.fitted))
-                    continue
-                if not persisted:
-                    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-                    persisted = True
-                fitted = pipeline_for(estimator).fit(train)
-                scored = fitted.transform(run.test)
-                value = scored.agg(rmse_column(TARGET, PREDICTION).alias("rmse")).first()["rmse"]
-                result = CandidateResult(position, name, float(value), None, fitted)
-                log.info("%s test RMSE %.4f", name, value)
-            except Exception as exc:  # a failing candidate is reported and skipped
-                log.warning("candidate %s failed: %s", name, exc)
-                result = CandidateResult(position, name, None, f"{type(exc).__name__}: {exc}")
-            run.results.append(result)
-            if fit_key is not None and result.error is None:
-                _FITS[fit_key] = result
-    finally:
-        if persisted:
-            train.unpersist()
+    run.results = fit_candidates(spark, train, run.test, n_train, candidates, reuse_key)
     if not run.trained:
         raise NoModelTrainedError("no candidate model trained: " +
                                   "; ".join(f"{r.model}: {r.error}" for r in run.results))
@@ -245,9 +251,9 @@ def train_candidates(spark: SparkSession, sales: DataFrame, features: DataFrame,
 
 def panel_table(spark: SparkSession, data_dir: str) -> str:
     """Path of the panel written for ``data_dir`` in this application, writing it if needed."""
-    key = (spark.sparkContext.applicationId, data_dir, None)
+    sales, features, stores = load_inputs(spark, data_dir)
+    key = (spark.sparkContext.applicationId, None, input_version(sales, features, stores))
     if key not in _PANELS:
-        sales, features, stores = load_inputs(spark, data_dir)
         path, before, after = write_panel(spark, sales, features, stores)
         panel = spark.read.parquet(path)
         cutoff = cutoff_days(panel)
@@ -259,7 +265,7 @@ def training_run(spark: SparkSession, data_dir: str, candidates=None, out_dir: s
                  reuse: bool = True) -> TrainingRun:
     """Train on a folder of input tables, reusing this application's earlier fits."""
     sales, features, stores = load_inputs(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, out_dir) if reuse else None
+    key = (spark.sparkContext.applicationId, out_dir, input_version(sales, features, stores)) if reuse else None
     return train_candidates(spark, sales, features, stores, candidates, out_dir, key)
 
 
@@ -355,10 +361,17 @@ def save_model(spark: SparkSession, result: CandidateResult, base: str | None =
 
 
 def save_best_model(spark: SparkSession, data_dir: str, model_base: str | None = None) -> DataFrame:
-    """Job: train, then persist the winner without refitting."""
+    """Job: train, then persist the winner without refitting.
+
+    The model's path is logged and recorded, so :func:`reload_and_score` finds it.
+    """
     run = training_run(spark, data_dir)
     best = run.best
-    _, saved = save_model(spark, best, model_base)
+    path, saved = save_model(spark, best, model_base)
+    if saved:
+        log.info("saved %s to %s", best.model, path)
+        record = spark.createDataFrame([(data_dir, best.model, path)], "data_dir string, model string, path string")
+        record.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(saved_models_path(spark, model_base))
     return spark.createDataFrame([(best.model, best.rmse, saved)], "model string, rmse double, saved boolean")
 
 
@@ -373,26 +386,33 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
         raise MissingModelError(f"no saved model at {path}") from exc
 
 
-def reload_and_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def saved_models_path(spark: SparkSession, model_base: str | None = None) -> str:
+    """Table of the models saved so far: data_dir, model, path and saved_at."""
+    return f"{model_base.rstrip('/')}/saved" if model_base else work_dir(spark, "saved_models")
+
+
+def last_saved_model(spark: SparkSession, data_dir: str, model_base: str | None = None) -> str:
+    """Path of the model that :func:`save_best_model` saved last for ``data_dir``."""
+    where = saved_models_path(spark, model_base)
+    try:
+        saved = spark.read.parquet(where).where(F.col("data_dir") == data_dir).orderBy(F.desc("saved_at")).first()
+    except AnalysisException as exc:
+        raise MissingModelError(f"no model has been saved: {where} doesn't exist") from exc
+    if saved is None:
+        raise MissingModelError(f"no model has been saved for {data_dir}")
+    return saved["path"]
+
+
+def reload_and_score(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                     model_base: str | None = None) -> DataFrame:
     """Job: load a saved best model and predict the panel's test rows.
 
-    Without ``model_path`` a training run saves its best model first and that
-    saved copy is loaded back, so the predictions come from the stored model.
+    Without ``model_path`` it is the model saved last for ``data_dir``;
+    :class:`MissingModelError` is raised if there is none.
     """
-    if model_path is None:
-        run = training_run(spark, data_dir)
-        model_path, saved = save_model(spark, run.best)
-        if not saved:
-            raise MissingModelError(f"the best model could not be saved to {model_path}")
-        test = run.test
-    else:
-        model = load_model(spark, model_path)
-        sales, features, stores = load_inputs(spark, data_dir)
-        path, _, _ = write_panel(spark, sales, features, stores)
-        panel = spark.read.parquet(path)
-        test = time_split(panel, cutoff_days(panel))[1]
-        return model.transform(test).select(*SCORED_COLUMNS)
-    return load_model(spark, model_path).transform(test).select(*SCORED_COLUMNS)
+    model = load_model(spark, model_path or last_saved_model(spark, data_dir, model_base))
+    panel = spark.read.parquet(panel_table(spark, data_dir))
+    return model.transform(time_split(panel, cutoff_days(panel))[1]).select(*SCORED_COLUMNS)
 
 
 def forecast_training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -407,7 +427,7 @@ def forecast_training_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     from panelcast.operators.resample import weekly_totals
 
     sales, features, stores = load_inputs(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, out_dir)
+    key = (spark.sparkContext.applicationId, out_dir, input_version(sales, features, stores))
     run = train_candidates(spark, sales, features, stores, out_dir=out_dir, reuse_key=key)
     best = run.best
     save_model(spark, best, out_dir and f"{out_dir}/models")
@@ -417,7 +437,7 @@ def forecast_training_run(spark: SparkSession, data_dir: str, out_dir: str | Non
                 out_dir and f"{out_dir}/actual_vs_predicted")
     national = seasonal_decompose(weekly_totals(current_sales(sales, columns=(TARGET,))))
     write_table(spark, national, "national_decomposition", out_dir and f"{out_dir}/national_decomposition")
-    log.info("rows: %d current, %d dropped, %d train, %d test", run.panel_rows_before_drop,
+    log.info("rows: %d landed, %d current, %d dropped, %d train, %d test", sales.count(), run.panel_rows_before_drop,
              run.panel_rows_before_drop - run.panel_rows, run.train_rows, run.test_rows)
     rows = [(r.position, r.model, r.rmse, r.position == best.position, run.train_rows, run.test_rows)
             for r in run.trained]
@@ -448,63 +468,50 @@ def dashboard_model_comparison(spark: SparkSession, data_dir: str, out_dir: str
         F.sum(TARGET).alias("actual"), F.sum(PREDICTION).alias("predicted"), F.first("rmse").alias("rmse"))
 
 
-# Origins of the rolling backtest, as quantiles of panel dates, and the
-# number of weeks scored after each origin.
+# Origins of the rolling backtest, as quantiles of panel dates.
 BACKTEST_ORIGINS = (0.6, 0.7, 0.8)
-BACKTEST_HORIZON_WEEKS = 13
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str,
                             origins: Sequence[float] = BACKTEST_ORIGINS,
-                            horizon_weeks: int = BACKTEST_HORIZON_WEEKS,
+                            horizon_weeks: int | None = None,
                             candidates=None) -> DataFrame:
     """Job: repeat train, score and select at several cutoffs.
 
     For each origin (a quantile of panel dates, interpolated like the main
     cutoff), every candidate trains on rows up to the cutoff and is scored on
-    the following ``horizon_weeks`` weeks.  One row per origin and trained
-    candidate: origin (1..), cutoff_date, model, position, train_rows,
-    test_rows, rmse and rank within the origin (1 = lowest rmse, ties to the
-    earlier candidate).  A stable ranking across origins means the choice of
-    model does not hinge on one split.
-    """
-    import datetime as dt
-
-    from panelcast.operators.split import last_train_date
+    all later rows, or on the following ``horizon_weeks`` weeks.  One row per
+    origin and trained candidate: origin (1..), cutoff_date, model, position,
+    train_rows, test_rows, rmse and rank within the origin (1 = lowest rmse,
+    ties to the earlier candidate).  A stable ranking across origins means the
+    choice of model does not hinge on one split.
 
+    Origins run side by side.  An origin at the main split reuses its fits.
+    """
     checkpoint_dir(spark)
-    panel = spark.read.parquet(panel_table(spark, data_dir))
+    path = panel_table(spark, data_dir)
+    panel = spark.read.parquet(path)
     days = F.percentile(F.unix_date("Date").cast("double"), F.array(*[F.lit(float(q)) for q in origins]))
     cutoffs = panel.agg(days.alias("c")).first()["c"]
     candidates = list(candidates or candidate_estimators())
-    rows = []
-    for k, cutoff in enumerate(cutoffs, start=1):
+    key = next(k for k, v in _PANELS.items() if v[0] == path)
+
+    def at_origin(origin: int, cutoff: float) -> list[tuple]:
         last = last_train_date(cutoff)
-        end = last + dt.timedelta(weeks=horizon_weeks)
-        test = panel.where((F.col("Date") > F.lit(last)) & (F.col("Date") <= F.lit(end)))
-        counts = panel.agg(F.count_if(F.col("Date") <= F.lit(last)).alias("tr"),
-                           F.count_if((F.col("Date") > F.lit(last)) & (F.col("Date") <= F.lit(end))).alias("te")
-                           ).first()
-        if counts["tr"] == 0 or counts["te"] == 0:
-            continue
-        train = training_layout(spark, panel.where(F.col("Date") <= F.lit(last))
-                                .select(*KEY_COLUMNS, TARGET, *FEATURES), int(counts["tr"]))
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            results = []
-            for position, (name, factory) in enumerate(candidates, start=1):
-                try:
-                    fitted = pipeline_for(factory()).fit(train)
-                    value = fitted.transform(test).agg(rmse_column(TARGET, PREDICTION).alias("r")).first()["r"]
-                    results.append((position, name, float(value)))
-                except Exception as exc:  # a failing candidate is skipped at this origin
-                    log.warning("backtest origin %d: %s failed: %s", k, name, exc)
-        finally:
-            train.unpersist()
-        ranked = sorted(results, key=lambda r: (r[2], r[0]))
-        rank_of = {r[0]: i for i, r in enumerate(ranked, start=1)}
-        for position, name, value in results:
-            rows.append((k, last, name, position, int(counts["tr"]), int(counts["te"]), value, rank_of[position]))
+        later = F.col("Date") > F.lit(last)
+        if horizon_weeks is not None:
+            later &= F.col("Date") <= F.lit(last + dt.timedelta(weeks=horizon_weeks))
+        train, test = panel.where(F.col("Date") <= F.lit(last)), panel.where(later)
+        train_rows, test_rows = train.count(), test.count()
+        if not train_rows or not test_rows:
+            raise EmptySplitError(f"origin {origin} ({last}) has {train_rows} training and {test_rows} test rows")
+        results = fit_candidates(spark, train, test, train_rows, candidates, key if horizon_weeks is None else None)
+        ranked = sorted((r for r in results if r.error is None), key=lambda r: (r.rmse, r.position))
+        return [(origin, last, r.model, r.position, train_rows, test_rows, r.rmse, rank)
+                for rank, r in enumerate(ranked, start=1)]
+
+    with ThreadPoolExecutor(len(cutoffs)) as pool:
+        rows = [row for found in pool.map(at_origin, range(1, len(cutoffs) + 1), cutoffs) for row in found]
     return spark.createDataFrame(rows, "origin int, cutoff_date date, model string, position int, "
                                        "train_rows bigint, test_rows bigint, rmse double, rank int")
 

@@ -105,15 +105,15 @@ def ensure_columns(df: DataFrame, defaults: dict[str, tuple[object, T.DataType]]
 def _cast(c: str, dtype: T.DataType, text_input: bool):
     col = F.col(f"`{c}`")
     if not text_input or isinstance(dtype, T.StringType):
-        return col.cast(dtype)
+        return F.nanvl(col.cast(dtype), F.lit(None)) if c == "Weekly_Sales" else col.cast(dtype)
     if isinstance(dtype, (T.DoubleType, T.LongType, T.IntegerType)):
         return parse_decimal(col).cast(dtype)
     if isinstance(dtype, T.BooleanType):
         return F.trim(col).try_cast("boolean")
     if isinstance(dtype, T.DateType):
-        return F.to_date(F.trim(col))
+        return F.trim(col).try_cast("date")
     if isinstance(dtype, T.TimestampType):
-        return F.to_timestamp(F.trim(col))
+        return F.trim(col).try_cast("timestamp")
     return col.cast(dtype)
 
 
@@ -166,10 +166,29 @@ def table_path(data_dir: str, name: str) -> str:
         else data_dir.rstrip("/") + f"/{name}.parquet"
 
 
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a folder, from ``<name>.parquet`` or else ``<name>.csv``."""
+    path = table_path(data_dir, name)
+    try:
+        return read_table(spark, path, name)
+    except MissingInputError as missing:
+        if not isinstance(missing.__cause__, AnalysisException):
+            raise
+        try:
+            return read_table(spark, path.removesuffix(".parquet") + ".csv", name)
+        except MissingInputError as also:
+            raise (missing if isinstance(also.__cause__, AnalysisException) else also)
+
+
 def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The sales, covariate and store tables of a folder of parquet tables."""
-    return (
-        read_sales(spark, table_path(data_dir, "store_sales")),
-        read_features(spark, table_path(data_dir, "store_features")),
-        read_stores(spark, table_path(data_dir, "store_info")),
-    )
+    """The sales, covariate and store tables of a folder of parquet or CSV tables."""
+    return tuple(load_table(spark, data_dir, name) for name in ("store_sales", "store_features", "store_info"))
+
+
+def input_version(*tables: DataFrame) -> tuple:
+    """Paths, sizes and modification times of the files that the tables read."""
+    files = sorted({path for table in tables for path in table.inputFiles()})
+    if not files:
+        return ()
+    found = tables[0].sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    return tuple(sorted(tuple(row) for row in found.collect()))

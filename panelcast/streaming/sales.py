@@ -67,13 +67,6 @@ def _source(data_dir: str, source: str | None) -> str:
     return source or table_path(data_dir, "store_sales")
 
 
-def _merge_into(current: SnapshotTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Commit the merged current sales of this batch (once) and return it."""
-    if not current.is_committed(batch_id):
-        current.commit(batch_id, merge_current(current.latest(before=batch_id), batch))
-    return current.latest()
-
-
 def current_sales_updates(stream: DataFrame) -> DataFrame:
     """Streaming current sales: per key the latest load and the set of load times.
 
@@ -287,29 +280,13 @@ def stream_series_latest_features(spark: SparkSession, data_dir: str, out_dir: s
     return latest.latest()
 
 
-def loaded_at_boundaries(sales: DataFrame, months: int = 12) -> list[dt.datetime]:
-    """Batch ends every ``months`` calendar months, the last at the latest load."""
-    row = sales.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    ends: list[dt.datetime] = []
-    year, month = lo.year, lo.month
-    while True:
-        month += months
-        year, month = year + (month - 1) // 12, (month - 1) % 12 + 1
-        end = dt.datetime(year, month, 1, tzinfo=lo.tzinfo)
-        if end > hi:
-            break
-        ends.append(end)
-    return ends + [hi]
-
-
 def resume_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        boundaries: list[dt.datetime] | None = None,
                        stop_after: int | None = None) -> DataFrame:
     """Job: keep the feature panel current as sales files land, resumably.
 
-    Sales are taken in batches of increasing ``loaded_at`` ending at
-    ``boundaries``.  After each batch the current sales table and the panel
+    Each run takes the sales loaded after the last committed batch: all of them
+    as one batch, or in batches of increasing ``loaded_at`` ending at ``boundaries``.  After each batch the current sales table and the panel
     are committed together with the batch end, so a restart with the same
     ``out_dir`` resumes after the last completed batch, and repeating a batch
     changes nothing.  After batch k the panel equals the panel built from all
@@ -319,21 +296,26 @@ def resume_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     sales, features, stores = load_inputs(spark, data_dir)
     job = SalesStreamJob(spark, "resume_panel_build", out_dir)
     current, panel_t = job.snapshot("current_sales"), job.snapshot("feature_panel")
-    ends = boundaries or loaded_at_boundaries(sales)
-    done = len(panel_t.markers())
-    processed = 0
-    for k in range(done, len(ends)):
-        if stop_after is not None and processed >= stop_after:
-            break
-        lo = ends[k - 1] if k > 0 else None
-        rows = sales.where(F.col("loaded_at") <= F.lit(ends[k]))
-        if lo is not None:
-            rows = rows.where(F.col("loaded_at") > F.lit(lo))
-        merged = _merge_into(current, rows, k)
-        panel = build_panel(merged.drop("loads"), features, stores)
-        panel_t.commit(k, panel, json.dumps({"loaded_until": ends[k].isoformat()}))
-        processed += 1
-        log.info("panel batch %d up to %s committed", k, ends[k])
+
+    def extend_panel() -> None:
+        panel = build_panel(current.latest().drop("loads"), features, stores)
+        panel_t.commit(current.markers()[-1][0], panel, current.last_info())
+
+    if len(current.markers()) > len(panel_t.markers()):  # an earlier run stopped between the two
+        extend_panel()
+    info = current.last_info()
+    since = dt.datetime.fromisoformat(json.loads(info)["loaded_until"]) if info else None
+    latest = sales.agg(F.max("loaded_at")).first()[0]
+    ends = sorted({min(end, latest) for end in boundaries or [latest]}) if latest else []
+    for end in [end for end in ends if since is None or end > since][:stop_after]:
+        rows = sales.where(F.col("loaded_at") <= F.lit(end))
+        if since is not None:
+            rows = rows.where(F.col("loaded_at") > F.lit(since))
+        merged = merge_current(current.latest(), rows)
+        current.commit(len(current.markers()), merged, json.dumps({"loaded_until": end.isoformat()}))
+        extend_panel()
+        since = end
+        log.info("panel batch up to %s committed", end)
     return panel_t.latest()
 
 

@@ -100,3 +100,26 @@ def test_backtest_origins_move_forward(spark, planted):
     cut = {r["origin"]: r["cutoff_date"] for r in bt}
     train = {r["origin"]: r["train_rows"] for r in bt}
     assert cut[1] < cut[2] < cut[3] and train[1] < train[2] < train[3]
+
+
+def test_new_files_change_the_scored_rows(spark, planted, tmp_path):
+    from panelcast.sources.tables import table_path
+
+    folder = str(tmp_path / "landing")
+    for name in ("store_sales", "store_features", "store_info"):
+        rows = spark.read.parquet(table_path(planted, name))
+        (rows.where("Store > 1") if name == "store_sales" else rows).write.parquet(table_path(folder, name))
+    before = training.linear_regression_model(spark, folder).count()
+    fits = len(training._FITS)
+    assert training.linear_regression_model(spark, folder).count() == before
+    assert len(training._FITS) == fits
+    late = spark.read.parquet(table_path(planted, "store_sales")).where("Store = 1")
+    late.write.mode("append").parquet(table_path(folder, "store_sales"))
+    assert training.linear_regression_model(spark, folder).count() > before
+    with pytest.raises(training.MissingModelError):
+        training.reload_and_score(spark, folder)
+
+
+def test_training_layout_depends_on_rows_alone(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("id % 50 AS Store", "id % 7 AS Dept", "date'2024-01-05' AS Date")
+    assert training.training_layout(spark, rows, 60_000).rdd.getNumPartitions() == 3

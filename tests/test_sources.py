@@ -45,3 +45,17 @@ def test_optional_columns_added_and_alias_renamed(spark, scratch):
     row = df.first()
     assert row["Weekly_Sales"] == 3.5 and row["IsHoliday"] is None and row["loaded_at"] is None
     assert str(row["Date"]) == "2021-01-08"
+
+
+def test_csv_exports_give_the_same_table(spark, tmp_path):
+    """Made-up exports, one row with a malformed date."""
+    from panelcast.plans.ingest import ingest_sales_files
+
+    rows = [(1, 2, "2024-01-05", "10.5", "TRUE", "2024-01-08 00:00:00", "a"), (1, 2, "2024-13-45", "3", "no", "2024-01-08 00:00:00", "a")]
+    names = ["Store", "Dept", "Date", "Weekly_Sales", "IsHoliday", "loaded_at", "source_file"]
+    text = spark.createDataFrame(rows, names)
+    text.write.option("header", True).csv(str(tmp_path / "c" / "store_sales.csv"))
+    text.selectExpr("Store", "CAST(Dept AS int) Dept", "try_cast(Date AS date) Date", "CAST(Weekly_Sales AS double) Weekly_Sales",
+                    "IsHoliday", "CAST(loaded_at AS timestamp) loaded_at", "source_file").write.parquet(str(tmp_path / "p" / "store_sales.parquet"))
+    found = [sorted(map(tuple, ingest_sales_files(spark, str(tmp_path / kind)).collect())) for kind in ("c", "p")]
+    assert found[0] == found[1] and len(found[0]) == 1

@@ -77,3 +77,16 @@ def test_panel_build_resumes_after_a_stop(spark, data_root, scratch):
     expected = duck(panel.FEATURE_PANEL_SQL, d)
     assert_same(final, expected, rel=1e-7)
     assert_same(again, expected, rel=1e-7)
+
+
+def test_panel_build_takes_files_that_land_later(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    folder, out = os.path.join(scratch, "landing"), os.path.join(scratch, "landed_panel")
+    for name in ("store_sales", "store_features", "store_info"):
+        rows = spark.read.parquet(os.path.join(d, f"{name}.parquet"))
+        early = rows.where("loaded_at < '2023-03-01'") if name == "store_sales" else rows
+        early.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    streams.resume_panel_build(spark, folder, out_dir=out)
+    late = spark.read.parquet(os.path.join(d, "store_sales.parquet")).where("loaded_at >= '2023-03-01'")
+    late.write.mode("append").parquet(os.path.join(folder, "store_sales.parquet"))
+    assert_same(streams.resume_panel_build(spark, folder, out_dir=out), duck(panel.FEATURE_PANEL_SQL, d), rel=1e-7)
