@@ -92,7 +92,7 @@ def _powers(base: int, count: int) -> np.ndarray:
         steps = np.full(max(count, BLOCK_BYTES + 1), base, np.uint64)
         steps[0] = 1
         have = np.cumprod(steps, dtype=np.uint64)
-        if count <= 16 * BLOCK_BYTES:
+        if count <= 4 * BLOCK_BYTES:
             _POWERS[base] = have
     return have[:count]
 

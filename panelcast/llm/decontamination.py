@@ -134,7 +134,7 @@ def find_items(tests: TestSuffixes, text: Column) -> Column:
     @F.arrow_udf("n_words long, hits array<int>, items array<long>, longest int, longest_at int")
     def search(texts: pa.Array) -> pa.Array:
         out: list = []
-        for block in blocks(texts, 8_000_000):
+        for block in blocks(texts, 1_000_000):
             found = words(block, GAPS)
             count = np.bincount(found.text, minlength=len(block.offsets) - 1)
             first = np.r_[0, np.cumsum(count)]

@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.llm.bytespans import prefix_sums, blocks, span_hashes
+from panelcast.llm.bytespans import blocks, prefix_sums, span_hashes
 from panelcast.llm.corpus import read_table
 
 MARKER = "▁"
@@ -188,7 +188,7 @@ class Vocabulary:
         texts = pc.replace_substring(texts.fill_null(""), MARKER, " ")
         texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         out = []
-        for block in blocks(texts, 4_000_000):
+        for block in blocks(texts, 1_000_000):
             data, count = block.data, len(block.offsets) - 1
             space = data == 32
             begins = space.copy()
@@ -237,14 +237,15 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 2500):
-                part = batch.slice(first, 2500)
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
                 texts = part.column("text").fill_null("")
                 ids = vocabulary.encode(texts)
                 same = pc.equal(vocabulary.decode(ids), texts.cast(pa.large_string()))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pc.list_value_length(ids), ids, same], ["doc_id", "n_pieces", "pieces", "round_trip"]
                 )
+            pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, n_pieces int, pieces array<int>, round_trip boolean")
 
