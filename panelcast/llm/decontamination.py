@@ -36,13 +36,20 @@ class TestSuffixes(NamedTuple):
     """Every suffix of the test items that holds a whole window.
 
     ``words`` has a row of word hashes for each suffix, of which the first ``length`` make up
-    its window; ``place`` is the suffix's position in the sequence of all items' words.
+    its window; ``place`` is the suffix's position in the sequence of all items' words.  ``leads``
+    has the sorted hashes of the suffixes' first words, by their number: four, or a shorter window.
     """
 
     words: np.ndarray
     length: np.ndarray
     place: np.ndarray
     item: np.ndarray
+    leads: dict[int, np.ndarray]
+
+
+def _leads(rows: np.ndarray, length: np.ndarray) -> dict[int, np.ndarray]:
+    first = np.minimum(length, 4)
+    return {int(size): np.unique(chain(rows[first == size, :size].ravel(), int(size))[::size]) for size in np.unique(first)}
 
 
 def test_suffixes(items: pa.Table, window: int) -> TestSuffixes:
@@ -63,8 +70,9 @@ def test_suffixes(items: pa.Table, window: int) -> TestSuffixes:
         before += len(found.text) + 1
     if not rows:
         none = np.zeros(0, np.int64)
-        return TestSuffixes(np.zeros((0, window), np.uint64), none, none, none)
-    return TestSuffixes(*map(np.concatenate, (rows, lengths, places, owners)))
+        return TestSuffixes(np.zeros((0, window), np.uint64), none, none, none, {})
+    suffixes, length, place, owner = map(np.concatenate, (rows, lengths, places, owners))
+    return TestSuffixes(suffixes, length, place, owner, _leads(suffixes, length))
 
 
 def _first_at_least(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray, above: bool) -> np.ndarray:
@@ -89,9 +97,8 @@ def verbatim_matches(hashes: np.ndarray, text: np.ndarray, tests: TestSuffixes)
     if not len(hashes) or not len(tests.length):
         return some, some
     starts = []
-    for size in np.unique(np.minimum(tests.length, 4)):
-        runs = chain(hashes, int(size))
-        leads = np.unique([chain(row[:size], int(size))[0] for row in tests.words[np.minimum(tests.length, 4) == size]])
+    for size, leads in tests.leads.items():
+        runs = chain(hashes, size)
         table = np.zeros(1 << 20, bool)
         table[leads >> np.uint64(44)] = True
         likely = np.flatnonzero(table[runs >> np.uint64(44)])
