@@ -79,15 +79,15 @@ SELECT count(*) AS rows, quantile_cont(CAST(Date - DATE '1970-01-01' AS DOUBLE),
     AS cutoff_date
 FROM panel"""
 
-_CUTOFF_SQL = """,
+CUTOFF_SQL = """,
 cut AS (SELECT quantile_cont(CAST(Date - DATE '1970-01-01' AS DOUBLE), 0.8) AS c FROM panel)"""
 
-TIME_SPLIT_SQL = PANEL_CTE_SQL + _CUTOFF_SQL + """
+TIME_SPLIT_SQL = PANEL_CTE_SQL + CUTOFF_SQL + """
 SELECT Store, Dept, Date,
   CASE WHEN CAST(Date - DATE '1970-01-01' AS DOUBLE) <= c THEN 'train' ELSE 'test' END AS split
 FROM panel CROSS JOIN cut"""
 
-HOLDOUT_RMSE_SQL = PANEL_CTE_SQL + _CUTOFF_SQL + """,
+HOLDOUT_RMSE_SQL = PANEL_CTE_SQL + CUTOFF_SQL + """,
 test AS (SELECT * FROM panel CROSS JOIN cut WHERE CAST(Date - DATE '1970-01-01' AS DOUBLE) > c)
 SELECT 'lag_1' AS predictor, count(*) AS rows, sqrt(avg(pow(Weekly_Sales - lag_1, 2))) AS rmse FROM test
 UNION ALL
@@ -95,7 +95,7 @@ SELECT 'lag_52', count(*), sqrt(avg(pow(Weekly_Sales - lag_52, 2))) FROM test
 UNION ALL
 SELECT 'rolling_mean_13', count(*), sqrt(avg(pow(Weekly_Sales - rolling_mean_13, 2))) FROM test"""
 
-ROW_AUDIT_SQL = PANEL_CTE_SQL + _CUTOFF_SQL + """
+ROW_AUDIT_SQL = PANEL_CTE_SQL + CUTOFF_SQL + """
 SELECT
   (SELECT count(*) FROM store_sales) AS landed_rows,
   (SELECT count(*) FROM store_sales WHERE Store IS NULL OR Dept IS NULL OR Date IS NULL) AS bad_key_rows,

@@ -56,12 +56,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from panelcast.config import FEATURES, PREDICTION, TARGET
+from panelcast.operators.current import current_sales
 from panelcast.operators.metrics import rmse_column
 from panelcast.operators.split import EmptySplitError, cutoff_days, last_train_date, split_counts, time_split
 from panelcast.plans.output import run_folder, write_table
 from panelcast.plans.panel import write_panel
 from panelcast.session import checkpoint_dir, work_dir
-from panelcast.sources.tables import input_version, load_inputs
+from panelcast.sources.tables import input_version, load_inputs, load_table
 
 log = logging.getLogger("panelcast")
 
@@ -345,6 +346,22 @@ def per_dept_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         rmse_column(TARGET, PREDICTION).alias("rmse"))
 
 
+def series_level_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: per series, test RMSE of the best model, of last year's week and of the series' mean.
+
+    The mean is over the series' current sales up to the cutoff, so it also covers rows that
+    the panel's null drop removed.
+    """
+    run = training_run(spark, data_dir)
+    year_ago = run.test.select(*KEY_COLUMNS, "lag_52")
+    sales = current_sales(load_table(spark, data_dir, "store_sales"), columns=(TARGET,))
+    means = time_split(sales, run.cutoff)[0].groupBy("Store", "Dept").agg(F.avg(TARGET).alias("mean"))
+    scored = run.scored(run.best).join(year_ago, list(KEY_COLUMNS)).join(means, ["Store", "Dept"], "left")
+    return scored.groupBy("Store", "Dept").agg(
+        F.count(F.lit(1)).alias("rows"), rmse_column(TARGET, PREDICTION).alias("rmse_model"),
+        rmse_column(TARGET, "lag_52").alias("rmse_seasonal_naive"), rmse_column(TARGET, "mean").alias("rmse_mean"))
+
+
 def save_model(spark: SparkSession, result: CandidateResult, base: str | None = None) -> tuple[str, bool]:
     """Save a fitted candidate as ``best_model_<name>`` in a fresh folder.
 

@@ -48,6 +48,10 @@ def test_scores_totals_and_breakdowns(spark, planted):
     assert per_store.agg(F.sum("rows")).first()[0] == n
     per_dept = training.per_dept_rmse(spark, planted)
     assert per_dept.agg(F.sum("rows")).first()[0] == n
+    series = training.series_level_baselines(spark, planted).toPandas()
+    assert series["rows"].sum() == n
+    assert ((series["rmse_model"] ** 2 * series["rows"]).sum() / n) ** 0.5 == pytest.approx(best["rmse"])
+    assert series[["rmse_seasonal_naive", "rmse_mean"]].notna().all(axis=None)
 
 
 def test_training_run_saves_and_reloads(spark, planted, tmp_path):
