@@ -33,3 +33,8 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, base: str | None
     writer.parquet(path)
     log.info("wrote %s to %s", name, path)
     return path
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back, so later steps don't repeat its work."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df.sparkSession, df, name))

@@ -26,7 +26,7 @@ from panelcast.config import CALENDAR_FEATURES, COVARIATES, FEATURES, LAGS, MARK
 from panelcast.functions.calendar import calendar_columns
 from panelcast.functions.flags import sales_flag
 from panelcast.operators.current import current_features, current_sales, current_stores
-from panelcast.operators.impute import approx_column_medians, column_medians, impute_median
+from panelcast.operators.impute import column_medians, impute_median
 from panelcast.operators.windows import add_series_features
 from panelcast.plans.output import write_table
 from panelcast.sources.tables import load_inputs
@@ -49,20 +49,25 @@ def series_panel(cur: DataFrame) -> DataFrame:
     return add_series_features(cur)
 
 
+def store_week_covariates(cur: DataFrame, features: DataFrame) -> DataFrame:
+    """One row per store-week that has current sales: its row count and covariates."""
+    weights = cur.groupBy("Store", "Date").agg(F.count(F.lit(1)).alias("_rows"))
+    cov = current_features(features).withColumnRenamed("IsHoliday", "_cov_flag")
+    return weights.join(cov, ["Store", "Date"], "left")
+
+
 def store_week_attributes(cur: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
-    """One row per store-week that has current sales: its row count, covariates and store.
+    """The store-weeks of :func:`store_week_covariates` with their store's description.
 
     The store dimension is joined here, to at most one row per store and
     week, so the sales rows themselves are never shuffled by store alone
     (where one large store would land in a single task).
     """
-    weights = cur.groupBy("Store", "Date").agg(F.count(F.lit(1)).alias("_rows"))
-    cov = current_features(features).withColumnRenamed("IsHoliday", "_cov_flag")
     store = current_stores(stores).select("Store", "Type", "Size")
-    return weights.join(cov, ["Store", "Date"], "left").join(store, ["Store"], "left")
+    return store_week_covariates(cur, features).join(store, ["Store"], "left")
 
 
-def weighted_medians(attrs: DataFrame, median_method: str = "exact") -> DataFrame:
+def weighted_medians(attrs: DataFrame) -> DataFrame:
     """Medians of the covariates over sales rows, from store-week rows and their counts.
 
     Each store-week value counts once per current sales row of that week, so
@@ -71,18 +76,14 @@ def weighted_medians(attrs: DataFrame, median_method: str = "exact") -> DataFram
     memory per task stays bounded however many distinct values a covariate
     has.  Returns one row with a column per covariate (null without values).
     """
-    if median_method == "approx":
-        return approx_column_medians(attrs, COVARIATES)
     return column_medians(attrs, COVARIATES, weight="_rows")
 
 
-def panel_before_drop(sales: DataFrame, features: DataFrame, stores: DataFrame,
-                      median_method: str = "exact") -> DataFrame:
+def panel_before_drop(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
     """Every current sales key with joined, imputed covariates and all features."""
     cur = current_sales(sales, columns=(TARGET, "IsHoliday"))
     attrs = store_week_attributes(current_sales(sales, columns=()), features, stores)
-    medians = approx_column_medians(series_panel(cur).join(attrs, ["Store", "Date"], "left"), COVARIATES) \
-        if median_method == "approx" else weighted_medians(attrs)
+    medians = weighted_medians(attrs)
     panel = series_panel(cur).join(attrs.drop("_rows"), ["Store", "Date"], "left")
     panel = panel.withColumn("IsHoliday", F.greatest(F.col("_sales_flag"), F.col("_cov_flag")).cast("int"))
     panel = impute_median(panel, COVARIATES, 0.0, medians)
@@ -94,10 +95,9 @@ def drop_incomplete(df: DataFrame, subset: tuple[str, ...] | None = None) -> Dat
     return df.dropna(how="any", subset=list(subset) if subset else None)
 
 
-def build_panel(sales: DataFrame, features: DataFrame, stores: DataFrame,
-                median_method: str = "exact") -> DataFrame:
+def build_panel(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
     """The training panel: every complete row of :func:`panel_before_drop`."""
-    return drop_incomplete(panel_before_drop(sales, features, stores, median_method))
+    return drop_incomplete(panel_before_drop(sales, features, stores))
 
 
 def write_panel(spark: SparkSession, sales: DataFrame, features: DataFrame, stores: DataFrame,

@@ -20,20 +20,20 @@ from panelcast.operators.joins import join_covariates as left_join_covariates
 from panelcast.operators.joins import join_stores as left_join_stores
 from panelcast.operators.windows import lag_columns, rolling_columns, row_in_series
 from panelcast.plans.panel import (CURRENT_FEATURES_SQL, CURRENT_SALES_SQL, SALES_FLAG_SQL,
-                                   store_week_attributes, weighted_medians)
-from panelcast.sources.tables import load_inputs
+                                   store_week_covariates, weighted_medians)
+from panelcast.sources.tables import load_table
 
 
 def parse_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPI and Unemployment text of every covariate row as numbers, markers as null."""
-    _, features, _ = load_inputs(spark, data_dir)
+    features = load_table(spark, data_dir, "store_features")
     return features.select("Store", "Date", parse_decimal("CPI").alias("CPI"),
                            parse_decimal("Unemployment").alias("Unemployment"))
 
 
 def coerce_holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales holiday text of every row beside its 0/1 value."""
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     return sales.select("Store", "Dept", "Date", "loaded_at", F.col("IsHoliday").alias("raw"),
                         sales_flag("IsHoliday").alias("IsHoliday"))
 
@@ -53,7 +53,8 @@ def reconciled_flags(sales: DataFrame, features: DataFrame) -> DataFrame:
 
 def reconcile_holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: one merged 0/1 holiday flag per current sales key."""
-    sales, features, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
+    features = load_table(spark, data_dir, "store_features")
     return reconciled_flags(sales, features).select(
         "Store", "Dept", "Date", "sales_flag", "covariate_flag", "IsHoliday")
 
@@ -70,27 +71,31 @@ def covariate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Computed from one row per store-week weighted by its current sales rows.
     """
-    sales, features, stores = load_inputs(spark, data_dir)
-    return weighted_medians(store_week_attributes(current_sales(sales, columns=()), features, stores))
+    sales = load_table(spark, data_dir, "store_sales")
+    features = load_table(spark, data_dir, "store_features")
+    return weighted_medians(store_week_covariates(current_sales(sales, columns=()), features))
 
 
 def approx_covariate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: approximate medians (fixed-memory sketches) for very large panels."""
-    sales, features, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
+    features = load_table(spark, data_dir, "store_features")
     return approx_column_medians(sales_with_covariates(sales, features), COVARIATES)
 
 
 def impute_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: covariates of each current sales key with nulls filled by medians."""
-    sales, features, stores = load_inputs(spark, data_dir)
-    medians = weighted_medians(store_week_attributes(current_sales(sales, columns=()), features, stores))
+    sales = load_table(spark, data_dir, "store_sales")
+    features = load_table(spark, data_dir, "store_features")
+    medians = weighted_medians(store_week_covariates(current_sales(sales, columns=()), features))
     out = impute_median(sales_with_covariates(sales, features), COVARIATES, 0.0, medians)
     return out.select("Store", "Dept", "Date", *COVARIATES)
 
 
 def join_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: current sales left-joined to every raw covariate row of the store-week."""
-    sales, features, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
+    features = load_table(spark, data_dir, "store_features")
     cur = current_sales(sales, columns=(TARGET, "IsHoliday")).select("Store", "Dept", "Date", TARGET, "IsHoliday")
     out = left_join_covariates(cur, features)
     return out.select("Store", "Dept", "Date", TARGET, "IsHoliday_x", "Temperature", "Fuel_Price",
@@ -99,42 +104,43 @@ def join_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: current sales left-joined to every raw row of their store."""
-    sales, _, stores = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
+    stores = load_table(spark, data_dir, "store_info")
     cur = current_sales(sales, columns=(TARGET,)).select("Store", "Dept", "Date", TARGET)
     return left_join_stores(cur, stores).select("Store", "Dept", "Date", TARGET, "Type", "Size", "updated_at")
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the seven calendar parts of every distinct sales date."""
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     dates = sales.select("Date").where(F.col("Date").isNotNull()).distinct()
     return dates.withColumns(calendar_columns("Date"))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: sales 1, 2, 3, 4, 12 and 52 rows earlier in each series."""
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     cur = current_sales(sales, columns=(TARGET,)).select("Store", "Dept", "Date", TARGET)
     return cur.withColumns(lag_columns())
 
 
 def rolling_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: mean of the previous 3, 7 and 13 rows of each series."""
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     cur = current_sales(sales, columns=(TARGET,)).select("Store", "Dept", "Date", TARGET)
     return cur.withColumns(rolling_columns(std=False)).drop(TARGET)
 
 
 def rolling_std_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: sample deviation of the previous 3, 7 and 13 rows of each series."""
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     cur = current_sales(sales, columns=(TARGET,)).select("Store", "Dept", "Date", TARGET)
     return cur.withColumns(rolling_columns(mean=False)).drop(TARGET)
 
 
 def series_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: position of each current row within its series, in date order."""
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     return row_in_series(current_sales(sales, columns=()).select("Store", "Dept", "Date"))
 
 

@@ -17,7 +17,7 @@ from panelcast.functions.numbers import is_missing_token, parse_decimal
 from panelcast.operators.current import current_sales, latest_per_key, with_keys
 from panelcast.plans.panel import CURRENT_SALES_SQL, SALES_FLAG_SQL
 from panelcast.plans.preparation import COVARIATE_FLAGS_SQL, reconciled_flags
-from panelcast.sources.tables import load_inputs
+from panelcast.sources.tables import load_inputs, load_table
 
 
 def duplicate_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def duplicate_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     then each key is reduced over its distinct rows.  Both aggregations
     group by supersets of the key, so one exchange by key serves both.
     """
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     distinct_rows = (with_keys(sales).repartition(*SALES_KEYS)
                      .groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies")))
     per_key = distinct_rows.groupBy(*SALES_KEYS).agg(
@@ -57,18 +57,18 @@ def late_rows(sales: DataFrame, max_delay_days: float) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str, max_delay_days: float = 7) -> DataFrame:
     """Job: every landed row that arrived more than ``max_delay_days`` after its week."""
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     return late_rows(sales, max_delay_days)
 
 
 def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: per store, current rows without a covariate row, and whether it is described."""
     sales, features, stores = load_inputs(spark, data_dir)
-    cur = current_sales(sales, columns=()).select("Store", "Date")
+    weeks = current_sales(sales, columns=()).groupBy("Store", "Date").agg(F.count(F.lit(1)).alias("_rows"))
     cov_keys = features.select("Store", "Date").distinct().withColumn("_has", F.lit(True))
-    per_store = (cur.join(cov_keys, ["Store", "Date"], "left")
-                 .groupBy("Store").agg(F.count(F.lit(1)).alias("rows"),
-                                       F.count_if(F.col("_has").isNull()).alias("no_covariate_rows")))
+    per_store = (weeks.join(cov_keys, ["Store", "Date"], "left")
+                 .groupBy("Store").agg(F.sum("_rows").alias("rows"),
+                                       F.sum(F.when(F.col("_has").isNull(), F.col("_rows")).otherwise(0)).alias("no_covariate_rows")))
     described = stores.select("Store").distinct().withColumn("in_store_info", F.lit(True))
     return (per_store.join(described, ["Store"], "left")
             .select("Store", "rows", "no_covariate_rows",
@@ -80,7 +80,7 @@ NUMERIC_COVARIATE_COLUMNS = ("Temperature", "Fuel_Price", *MARKDOWNS)
 
 def covariate_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: per covariate column, counts of nulls, NaN, missing markers, padding, negatives."""
-    _, features, _ = load_inputs(spark, data_dir)
+    features = load_table(spark, data_dir, "store_features")
     zero = F.lit(0).cast("long")
     parts = []
     for c in NUMERIC_COVARIATE_COLUMNS:
@@ -102,7 +102,8 @@ def covariate_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_flag_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: current sales rows whose holiday flag differs from the covariate flag."""
-    sales, features, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
+    features = load_table(spark, data_dir, "store_features")
     flags = reconciled_flags(sales, features)
     return flags.where(F.col("covariate_flag").isNotNull() & (F.col("covariate_flag") != F.col("sales_flag"))) \
         .select("Store", "Dept", "Date", "raw", "sales_flag", "covariate_flag")
@@ -110,7 +111,7 @@ def holiday_flag_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: stores described more than once, with the size of the latest description."""
-    _, _, stores = load_inputs(spark, data_dir)
+    stores = load_table(spark, data_dir, "store_info")
     latest = latest_per_key(stores.where(F.col("Store").isNotNull()), ("Store",), ("updated_at",), [
         F.count(F.lit(1)).alias("versions"),
         F.size(F.collect_set("Size")).cast("long").alias("sizes"),
@@ -132,7 +133,7 @@ def _series_weeks(sales: DataFrame) -> DataFrame:
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: span, rows, missing weeks and usability of every series."""
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     s = _series_weeks(sales)
     spanned = (F.datediff(monday_week("last_date"), monday_week("first_date")) / 7 + 1).cast("int")
     return s.select(
@@ -145,7 +146,7 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_gap_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: every week strictly inside a series that holds none of its rows."""
-    sales, _, _ = load_inputs(spark, data_dir)
+    sales = load_table(spark, data_dir, "store_sales")
     s = _series_weeks(sales)
     grid = F.sequence(monday_week("first_date"), monday_week("last_date"), F.expr("INTERVAL 7 DAYS"))
     return s.select(*SERIES_KEYS, F.explode(F.array_except(grid, F.col("_weeks"))).alias("week"))

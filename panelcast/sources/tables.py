@@ -4,7 +4,8 @@ Each reader checks that the required columns exist, renames the lower-case
 ``weekly_sales`` spelling, adds absent optional columns as nulls and casts
 every column to its declared type, so later steps see one stable schema
 whatever the export produced.  Parquet and CSV are both accepted; CSV is read
-as text and parsed here, so no schema inference pass runs over the data.
+as text and parsed here, so no schema inference pass runs over the data; a
+missing-value marker such as ``NA`` is null in every column.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.config import MISSING_TOKENS
 from panelcast.functions.numbers import parse_decimal
 
 SALES_SCHEMA = T.StructType([
@@ -104,7 +106,9 @@ def ensure_columns(df: DataFrame, defaults: dict[str, tuple[object, T.DataType]]
 
 def _cast(c: str, dtype: T.DataType, text_input: bool):
     col = F.col(f"`{c}`")
-    if not text_input or isinstance(dtype, T.StringType):
+    if text_input and isinstance(dtype, T.StringType):
+        return F.when(~col.isin(*MISSING_TOKENS), col)
+    if not text_input:
         return F.nanvl(col.cast(dtype), F.lit(None)) if c == "Weekly_Sales" else col.cast(dtype)
     if isinstance(dtype, (T.DoubleType, T.LongType, T.IntegerType)):
         return parse_decimal(col).cast(dtype)
