@@ -8,10 +8,11 @@ tenth of the training texts, with counts from the rest; the final counts use all
 Texts are kept in blocks: the distinct words of some megabytes of text, and each token as a number
 among them.  Every block asks for the corpus counts of its distinct words and bigrams once.
 The questions are dealt out by hash, so each count is summed in one place from one number per block,
-however common the word is.  The table of blocks is stored by block number, so joining the
-answers to it moves only the answers.
+however common the word is.  A place gets about ``KEYS`` questions at most, so its memory doesn't grow with the
+corpus.  The table of blocks is stored by block number, so joining the answers to it moves only the
+answers.
 
-Words are compared by 48-bit hashes.  A null text is empty and consists of its end token; repeated
+Words are compared by 64-bit hashes.  A null text is empty and consists of its end token; repeated
 rows count and are scored one by one.
 """
 
@@ -32,7 +33,17 @@ from panelcast.llm.corpus import in_fold, read_table
 from panelcast.llm.packing import pack, unpack
 from panelcast.plans.output import run_folder
 
-END = np.uint64(0x5A17_B0C3_9E21_0000)
+END = np.uint64(0x5A17_B0C3_9E21_7D44)
+
+#: Words or pairs that one task counts at a time.
+KEYS = 1_000_000
+
+#: Text of a block.
+BLOCK_BYTES = 3_000_000
+
+#: Buckets that Spark allows a table by default.
+MOST_BUCKETS = 100_000
+
 HELD_OUT, WEIGHTS, COUNTS = 0, 1, 2
 BLOCK = "block long, texts array<struct<doc_id:long,part:int,n_tokens:int>>, vocabulary binary, tokens binary"
 
@@ -49,23 +60,36 @@ class Block(NamedTuple):
     text: np.ndarray
 
 
+def _tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of whole texts, each text closed by ``END``, and the texts' numbers of tokens.
+
+    The bytes are hashed in smaller parts, since hashing takes many times their memory.
+    """
+    counts, tokens, size = [], [], 0
+    for block in blocks(column):
+        found = words(block)
+        counts.append(np.bincount(found.text, minlength=len(block.offsets) - 1) + 1)
+        tokens.append(np.full(counts[-1].sum(), END))
+        tokens[-1][np.arange(len(found.text)) + found.text] = word_hashes(block, found)
+        size += len(block.data)
+        if size >= BLOCK_BYTES or block.first + len(counts[-1]) == len(column):
+            yield np.concatenate(counts), np.concatenate(tokens)
+            counts, tokens, size = [], [], 0
+
+
 def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of (doc_id, part, text) to blocks."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        ids, parts = batch.column("doc_id").to_pylist(), batch.column("part").to_pylist()
-        for block in blocks(batch.column("text"), 4_000_000):
-            found = words(block)
-            count = np.bincount(found.text, minlength=len(block.offsets) - 1) + 1
-            tokens = np.full(count.sum(), END)
-            tokens[np.arange(len(found.text)) + found.text] = word_hashes(block, found) & ~np.uint64(0xFFFF)
+        ids, parts, first = batch.column("doc_id").to_pylist(), batch.column("part").to_pylist(), 0
+        for count, tokens in _tokens(batch.column("text")):
             distinct, places, often = np.unique(tokens, return_inverse=True, return_counts=True)
             order = np.argsort(-often, kind="stable")
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
-            texts = [{"doc_id": ids[k], "part": parts[k], "n_tokens": int(n)} for k, n in enumerate(count, block.first)]
+            texts = [{"doc_id": ids[k], "part": parts[k], "n_tokens": int(n)} for k, n in enumerate(count, first)]
             yield pa.RecordBatch.from_pylist(
-                [{"block": number, "texts": texts, "vocabulary": pack(distinct[order] >> np.uint64(16), 6), "tokens": pack(rank[places], 4)}],
+                [{"block": number, "texts": texts, "vocabulary": pack(distinct[order], 8), "tokens": pack(rank[places], 4)}],
                 pa.schema({
                     "block": pa.int64(),
                     "texts": pa.list_(pa.struct({"doc_id": pa.int64(), "part": pa.int32(), "n_tokens": pa.int32()})),
@@ -73,11 +97,12 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     "tokens": pa.binary(),
                 }),
             )
-            number += 1
+            number, first = number + 1, first + len(count)
+        pa.default_memory_pool().release_unused()
 
 
 def _open(row: dict) -> Block:
-    vocabulary = unpack(row["vocabulary"], 6) << np.uint64(16)
+    vocabulary = unpack(row["vocabulary"], 8)
     order = np.argsort(vocabulary)
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
@@ -86,7 +111,7 @@ def _open(row: dict) -> Block:
     end = int(np.searchsorted(distinct, END))
     context = np.r_[end, word[:-1]]
     keys = mix(distinct[context] * np.uint64(0x9E3779B97F4A7C15) + mix(distinct[word]))
-    pairs, pair = np.unique(keys & ~np.uint64(0xFFFF), return_inverse=True)
+    pairs, pair = np.unique(keys, return_inverse=True)
     count = [t["n_tokens"] for t in row["texts"]]
     part = np.repeat([t["part"] for t in row["texts"]], count)
     return Block(distinct, pairs, word, context, pair, part, np.repeat(np.arange(len(count)), count))
@@ -111,9 +136,9 @@ def _questions(buckets: int):
                     cuts = _cuts(keys, buckets)
                     for bucket, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                         if low < high:
-                            steps = np.diff(keys[low:high] >> np.uint64(16), prepend=np.uint64(0))
+                            steps = np.diff(keys[low:high], prepend=np.uint64(0))
                             own = [pack(c[low:high], 4) for c in counts]
-                            rows.append({"bucket": bucket, "kind": kind, "block": row["block"], "keys": pack(steps, 6), "weights": own[0], "counts": own[1]})
+                            rows.append({"bucket": bucket, "kind": kind, "block": row["block"], "keys": pack(steps, 8), "weights": own[0], "counts": own[1]})
                 yield pa.RecordBatch.from_pylist(rows, pa.schema({"bucket": pa.int32(), "kind": pa.string(), "block": pa.int64(), "keys": pa.binary(), "weights": pa.binary(), "counts": pa.binary()}))
 
     return ask
@@ -122,7 +147,7 @@ def _questions(buckets: int):
 def _answers(asked: pa.Table) -> pa.Table:
     """Corpus counts for every block's keys, in the order asked."""
     rows = asked.to_pylist()
-    keys = [np.cumsum(unpack(r["keys"], 6)) for r in rows]
+    keys = [np.cumsum(unpack(r["keys"], 8)) for r in rows]
     size = np.cumsum([len(k) for k in keys])[:-1]
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = []
@@ -224,6 +249,15 @@ def _scores(weights: np.ndarray, total: int, known: int):
     return score
 
 
+def _by_block(rows: DataFrame, parts: int, name: str) -> DataFrame:
+    """Write rows by block number and read them back, so that joins on it don't move them."""
+    spark, table = rows.sparkSession, f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    rows.write.bucketBy(parts, "block").option("compression", "zstd").option("path", run_folder(spark, name)).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the files stay, and so does what is read from them
+    return stored
+
+
 def score_texts(texts: DataFrame) -> DataFrame:
     """Score rows of (doc_id, part, text), learning from the parts ``WEIGHTS`` and ``COUNTS``.
 
@@ -231,26 +265,18 @@ def score_texts(texts: DataFrame) -> DataFrame:
     ``score`` that under the mixture.
     """
     spark = texts.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"text_blocks_{uuid.uuid4().hex}"
-    (
-        texts.select("doc_id", "part", "text")
-        .mapInArrow(encode_blocks, BLOCK)
-        .write.bucketBy(buckets, "block")
-        .option("path", run_folder(spark, "text-blocks"))
-        .saveAsTable(table)
-    )
-    stored = spark.table(table)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A bucket's rows travel to Python together, so it holds about two blocks.
+    parts = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (2 * BLOCK_BYTES)), MOST_BUCKETS)
+    stored = _by_block(texts.select("doc_id", "part", "text").mapInArrow(encode_blocks, BLOCK), parts, "text-blocks")
     sizes = stored.select(F.explode("texts").alias("t")).groupBy("t.part").agg(F.sum("t.n_tokens").alias("tokens"))
     tokens = {r.part: r.tokens for r in sizes.collect()}
+    buckets = max(parts, sum(tokens.values()) // KEYS)
     asked = stored.mapInArrow(_questions(buckets), "bucket int, kind string, block long, keys binary, weights binary, counts binary")
-    answers = run_folder(spark, "corpus-counts")
-    (
-        asked.groupBy("bucket", "kind")
-        .applyInArrow(_answers, "block long, answer struct<kind:string,bucket:int,known:long,weights:binary,counts:binary>")
-        .write.parquet(answers)
+    answers = asked.groupBy("bucket", "kind").applyInArrow(
+        _answers, "block long, answer struct<kind:string,bucket:int,known:long,weights:binary,counts:binary>"
     )
-    counts = spark.read.parquet(answers)
+    counts = _by_block(answers.repartition(parts, "block"), parts, "corpus-counts")
     known = counts.where("answer.kind = 'w'").groupBy("answer.bucket").agg(F.max("answer.known").alias("known")).agg(F.sum("known")).first()[0] or 0
     joined = stored.join(counts.groupBy("block").agg(F.collect_list("answer").alias("answers")), "block")
     total = tokens.get(WEIGHTS, 0) + tokens.get(COUNTS, 0)
