@@ -32,6 +32,9 @@ from panelcast.llm.packing import pack, unpack
 from panelcast.llm.storage import written
 
 ANCHOR = 32
+
+#: Bytes of text whose regions are compared in one task.
+BUCKET_BYTES = 16_000_000
 FIELDS = ("anchor", "region", "doc_id", "start", "count")
 
 
@@ -140,10 +143,35 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
+def _lists(owner: np.ndarray, fields: dict[str, np.ndarray]) -> tuple[pa.Array, pa.Array]:
+    """Structs of ``fields`` as one list for each run of equal owners, and those owners."""
+    first = np.flatnonzero(np.diff(owner, prepend=~owner[:1]))
+    items = pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in fields.values()], list(fields))
+    return pa.array(owner[first], pa.int64()), pa.ListArray.from_arrays(pa.array(np.r_[first, len(owner)], pa.int32()), items)
+
+
+def merged_by_document(doc_id: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Each document once, with the maximal runs that its spans cover as (start, size)."""
+    order = np.lexsort((start, doc_id))
+    doc_id, start, end = doc_id[order], start[order], (start + size)[order]
+    other = np.diff(doc_id, prepend=~doc_id[:1]) != 0
+    lift = np.cumsum(other) * (end.max(initial=0) + 1)
+    reach = np.maximum.accumulate(end + lift) - lift
+    new = other.copy()
+    new[1:] |= start[1:] > reach[:-1]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(start))[: len(first)] - 1
+    return _lists(doc_id[first], {"start": start[first], "size": reach[last] - start[first]})
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """Spans (doc_id, start, size) of repeated bytes; they may overlap."""
+    """Columns doc_id and spans, an array of (start, size) of repeated bytes.
+
+    A document may have several rows, whose spans may overlap.
+    """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     kind = pa.schema({"bucket": pa.int32(), **dict.fromkeys(FIELDS, pa.binary())})
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,17 +182,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 part = anchored_regions(block, length)
                 part["doc_id"] = ids[block.first + part.pop("text")]
                 found.append(part)
-            if not found:
+            if not sum(len(f["anchor"]) for f in found):
                 continue
             rows = {name: np.concatenate([f[name] for f in found]) for name in FIELDS}
             order, first, repeats = _fold(rows)
-            rows = {name: values[order] for name, values in rows.items()}
-            bucket = np.where(first, (rows["anchor"].astype(np.uint64) % np.uint64(buckets)).astype(np.int64), -1)
+            bucket = np.where(first, (rows["anchor"][order] % np.uint64(buckets)).astype(np.int64), -1)  # -1: repeats in the same batch
+            used = np.flatnonzero(first | repeats)
+            used = used[np.argsort(bucket[used], kind="stable")]
             out = []
-            for number in range(-1, buckets):  # -1: repeats of a region in the same batch
-                own = np.flatnonzero((bucket == number) & (first | repeats))
-                if len(own):
-                    out.append({"bucket": number} | {name: pack(rows[name][own].view(np.uint64), 8 if name in FIELDS[:3] else 5) for name in FIELDS})
+            for own in np.split(used, np.flatnonzero(np.diff(bucket[used])) + 1):
+                values = {name: pack(rows[name][order[own]].view(np.uint64), 8 if name in FIELDS[:3] else 5) for name in FIELDS}
+                out.append({"bucket": int(bucket[own[0]])} | values)
             yield pa.RecordBatch.from_pylist(out, kind)
 
     columns = "bucket int, " + ", ".join(f"{name} binary" for name in FIELDS)
@@ -180,22 +208,28 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         group = np.r_[0, np.cumsum(anchor[1:] != anchor[:-1])]
         several = np.bincount(group, first)[group] > 1
         kept = repeats | (first & several)
-        own = order[kept]
+        again, asked = order[repeats], order[first & several]
+        size = rows["count"] + length - 1
+        doc_id, spans = merged_by_document(rows["doc_id"][again], rows["start"][again], size[again])
+        asked = asked[np.argsort(rows["doc_id"][asked], kind="stable")]
+        owner, regions = _lists(rows["doc_id"][asked], {"start": rows["start"][asked], "size": size[asked], "anchor": rows["anchor"][asked].view(np.int64)})
         return pa.table({
-            "doc_id": rows["doc_id"][own],
-            "start": rows["start"][own],
-            "size": rows["count"][own] + length - 1,
-            "anchor": pa.array(rows["anchor"][own].view(np.int64), mask=~first[kept]),
+            "doc_id": pa.concat_arrays([doc_id, owner]),
+            "spans": pa.concat_arrays([spans, pa.nulls(len(owner), spans.type)]),
+            "regions": pa.concat_arrays([pa.nulls(len(doc_id), regions.type), regions]),
         })
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = opened(pa.table(batch))
-            yield pa.RecordBatch.from_arrays([pa.array(rows["doc_id"]), pa.array(rows["start"]), pa.array(rows["count"] + length - 1)], ["doc_id", "start", "size"])
+            yield pa.RecordBatch.from_arrays([*merged_by_document(rows["doc_id"], rows["start"], rows["count"] + length - 1)], ["doc_id", "spans"])
 
-    spans = "doc_id long, start long, size long"
-    compared = written(found.where("bucket >= 0").groupBy("bucket").applyInArrow(compare, f"{spans}, anchor long"), "region-matches")
-    asked = compared.where("anchor IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "anchor")).alias("regions"))
+    kinds = "doc_id long, spans array<struct<start:long,size:long>>"
+    compared = written(
+        found.where("bucket >= 0").groupBy("bucket").applyInArrow(compare, f"{kinds}, regions array<struct<start:long,size:long,anchor:long>>"),
+        "region-matches",
+    )
+    asked = compared.where("regions IS NOT NULL").groupBy("doc_id").agg(F.flatten(F.collect_list("regions")).alias("regions"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,28 +241,25 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def repeats(table: pa.Table) -> pa.Table:
         ids, starts, texts = table["doc_id"].to_pylist(), table["start"].to_pylist(), table["bytes"].to_pylist()
         keep = [k for k, t in enumerate(texts) if len(t) >= length]
-        found: dict[int, set[tuple[int, int]]] = {}
+        found = []
         for size, members in maximal_repeats([texts[k] for k in keep], np.array([len(texts[k]) - length + 1 for k in keep], int), length) if keep else ():
             spots = {(ids[keep[r]], starts[keep[r]] + at) for r, at in members}
             spots.remove(min(spots))
-            for doc_id, at in spots:
-                found.setdefault(doc_id, set()).add((at, at + size))
-        runs = [(doc_id, start, end - start) for doc_id, spans in found.items() for start, end in merged(spans)]
-        columns = list(zip(*runs, strict=True)) or [(), (), ()]
-        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("doc_id", "start", "size"), columns, strict=True)})
+            found += [(doc_id, at, size) for doc_id, at in spots]
+        return pa.table([*merged_by_document(*np.array(found, np.int64).reshape(-1, 3).T)], ["doc_id", "spans"])
 
     texts = docs.join(asked, "doc_id").mapInArrow(cut, "doc_id long, start long, anchor long, bytes binary")
-    tree = texts.groupBy(F.pmod("anchor", F.lit(8 * buckets)).alias("part")).applyInArrow(repeats, spans)
+    tree = texts.groupBy(F.pmod("anchor", F.lit(8 * buckets)).alias("part")).applyInArrow(repeats, kinds)
     return (
-        found.where("bucket < 0").mapInArrow(local, spans)
-        .union(compared.where("anchor IS NULL").select("doc_id", "start", "size"))
+        found.where("bucket < 0").mapInArrow(local, kinds)
+        .union(compared.where("spans IS NOT NULL").select("doc_id", "spans"))
         .union(tree)
     )
 
 
 def with_repeats(docs: DataFrame, name: str = "repeats", length: int = 100) -> DataFrame:
     """Add the column ``name``: an array of (start, size) byte spans to remove, or null."""
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias(name))
+    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias(name))
     return docs.join(spans, "doc_id", "left").select(*docs.columns, name)
 
 

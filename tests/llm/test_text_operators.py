@@ -115,20 +115,72 @@ def test_benchmark_matches(spark, docs):
         assert {r.doc_id: (r.found.n_words, sorted(r.found.hits), sorted(r.found["items"])) for r in result} == expected
 
 
-def test_language_model(docs):
+def mixture_scores(tokens):
+    """Log10 probability of every text under the interpolated model, by plain loops.
+
+    Part 0 is held out, part 1 finds the weights from counts of part 2, and both give the counts.
+    """
+
+    def counted(parts):
+        singles, pairs = collections.Counter(), collections.Counter()
+        for k, own in tokens.items():
+            if k % 3 in parts:
+                singles.update(own)
+                pairs.update(zip([None, *own], own))
+        return singles, pairs
+
+    def rounded(share):
+        return 2 ** (-round(-16 * math.log2(share)) / 16) if share else 0
+
+    def learned(events):
+        weight = [1 / 3] * 3
+        for _ in range(50):
+            sums = [1e-3] * 3
+            for chances in events:
+                mixed = sum(w * c for w, c in zip(weight, chances))
+                sums = [s + w * c / mixed for s, w, c in zip(sums, weight, chances)]
+            weight = [s / sum(sums) for s in sums]
+        return weight
+
+    singles, pairs = counted({2})
+    full, full_pairs = counted({1, 2})
+    total, even = sum(singles.values()), 1 / (len(full) + 1)
+    levels = collections.defaultdict(list)
+    for k, own in tokens.items():
+        if k % 3 == 1:
+            for before, word in zip([None, *own], own):
+                seen = singles[before]
+                levels[math.ceil(math.log2(seen + 1))].append((rounded(pairs[before, word] / max(seen, 1)), rounded(singles[word] / total), even))
+    every = learned([e for own in levels.values() for e in own])
+    weights = {level: learned(own) for level, own in levels.items()}
+    weights.setdefault(0, [0, every[1] / (every[1] + every[2]), every[2] / (every[1] + every[2])])
+    out = {}
+    for k, own in tokens.items():
+        out[k] = 0
+        for before, word in zip([None, *own], own):
+            a, b, c = weights.get(math.ceil(math.log2(full[before] + 1)), every)
+            out[k] += math.log10(a * full_pairs[before, word] / max(full[before], 1) + b * full[word] / sum(full.values()) + c * even)
+    return out
+
+
+def test_language_model(docs, monkeypatch):
     parts = docs.withColumn("part", (F.col("doc_id") % 3).cast("int"))
     tokens = {k: [*(t or "").encode().lower().split(), None] for k, t, _ in DOCUMENTS}
     counts = collections.Counter(w for k, own in tokens.items() if k % 3 for w in own)
     total = sum(counts.values())
+    expected = mixture_scores(tokens)
     found = language_model.score_texts(parts).collect()
     assert len(found) == len(DOCUMENTS)
     for r in found:
         own = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own))
-        assert r.score < 0 and math.isfinite(r.score)
+        assert r.score == pytest.approx(expected[r.doc_id])
     held_out = [r for r in found if r.held_out]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    monkeypatch.setattr(language_model, "KEYS", 50)
+    assert {r.doc_id: r.score for r in language_model.score_texts(parts).collect()} == pytest.approx(expected)
+    assert not [t.name for t in docs.sparkSession.catalog.listTables() if t.name.startswith(("text_blocks", "corpus_counts"))]
 
 
 def test_token_counts_and_cache(spark, docs, tmp_path):
@@ -185,3 +237,14 @@ def test_empty_tables(spark, docs, tmp_path):
 
 def test_digest_is_of_kept_bytes():
     assert hashlib.sha256(repeated_passages.kept_bytes(b"abcdef", [(1, 3)])).digest() == hashlib.sha256(b"adef").digest()
+
+
+def test_shared_passage_gives_one_row_a_document(spark):
+    """Many documents that share one passage: their spans are merged before they leave a task."""
+    passage = " ".join(f"shared{k}" for k in range(60))
+    texts = [(k, f"{k} own start {k * k} {passage} own end {k}", "") for k in range(400)]
+    spans = repeated_passages.repeated_spans(spark.createDataFrame(texts, COLUMNS).coalesce(1), 100)
+    found = spans.collect()
+    assert {r.doc_id for r in found} == set(range(1, 400))
+    assert len(found) <= 3 * 400
+    assert all(len(r.spans) <= 2 for r in found)
