@@ -23,6 +23,7 @@ class Blend:
     """A stand-in for a fitted model whose predictions a plain loop can repeat."""
 
     def transform(self, frame):
+        assert "Pred" not in frame.columns  # as real models demand
         return frame.withColumn("Pred", F.udf(blend(), "double")(F.struct(*FEATURES)))
 
 
