@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from panelcast.config import MISSING_TOKENS
 from panelcast.sources.tables import MissingInputError, load_inputs, read_sales, read_table
 
 
@@ -18,8 +19,8 @@ def test_csv_round_trip_gives_the_parquet_tables(spark, data_root, scratch):
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
         back = read_table(spark, path, name, fmt="csv")
         assert back.schema == df.schema
-        # CSV cannot tell an empty text from a missing one: both read back as null
-        expected = df.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+        # text that marks a missing value reads back as null, like an empty field
+        expected = df.select(*[F.when(~F.col(f.name).isin(*MISSING_TOKENS), F.col(f.name)).alias(f.name)
                                if f.dataType.simpleString() == "string" else F.col(f.name)
                                for f in df.schema.fields])
         assert_same(back, expected.toPandas(), rel=1e-12)
@@ -59,3 +60,12 @@ def test_csv_exports_give_the_same_table(spark, tmp_path):
                     "IsHoliday", "CAST(loaded_at AS timestamp) loaded_at", "source_file").write.parquet(str(tmp_path / "p" / "store_sales.parquet"))
     found = [sorted(map(tuple, ingest_sales_files(spark, str(tmp_path / kind)).collect())) for kind in ("c", "p")]
     assert found[0] == found[1] and len(found[0]) == 1
+
+
+def test_jobs_need_only_the_tables_they_read(spark, data_root, scratch):
+    from panelcast.plans import preparation
+
+    os.symlink(os.path.join(data_root, "sf0.001", "store_sales.parquet"), os.path.join(scratch, "store_sales.parquet"))
+    assert preparation.lag_features(spark, scratch).count() > 0
+    with pytest.raises(MissingInputError, match="store_features"):
+        preparation.covariate_medians(spark, scratch)
