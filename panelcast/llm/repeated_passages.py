@@ -174,26 +174,27 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     kind = pa.schema({"bucket": pa.int32(), **dict.fromkeys(FIELDS, pa.binary())})
 
-    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            found = []
-            for block in blocks(batch.column("text")):
-                part = anchored_regions(block, length)
-                part["doc_id"] = ids[block.first + part.pop("text")]
-                found.append(part)
-            if not sum(len(f["anchor"]) for f in found):
-                continue
+    def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = batch.column("doc_id").to_numpy()
+        found = []
+        for block in blocks(batch.column("text")):
+            part = anchored_regions(block, length)
+            part["doc_id"] = ids[block.first + part.pop("text")]
+            found.append(part)
+        out = []
+        if sum(len(f["anchor"]) for f in found):
             rows = {name: np.concatenate([f[name] for f in found]) for name in FIELDS}
             order, first, repeats = _fold(rows)
             bucket = np.where(first, (rows["anchor"][order] % np.uint64(buckets)).astype(np.int64), -1)  # -1: repeats in the same batch
             used = np.flatnonzero(first | repeats)
             used = used[np.argsort(bucket[used], kind="stable")]
-            out = []
             for own in np.split(used, np.flatnonzero(np.diff(bucket[used])) + 1):
                 values = {name: pack(rows[name][order[own]].view(np.uint64), 8 if name in FIELDS[:3] else 5) for name in FIELDS}
                 out.append({"bucket": int(bucket[own[0]])} | values)
-            yield pa.RecordBatch.from_pylist(out, kind)
+        return pa.RecordBatch.from_pylist(out, kind)
+
+    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(packed, batches)  # a function of its own, so that a batch's arrays are freed before the next
 
     columns = "bucket int, " + ", ".join(f"{name} binary" for name in FIELDS)
     found = written(docs.mapInArrow(regions, columns), "text-regions")
