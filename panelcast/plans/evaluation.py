@@ -15,6 +15,7 @@ from panelcast.config import TARGET
 from panelcast.operators.metrics import rmse_column
 from panelcast.operators.split import approx_date_cutoff as approx_cutoff_of
 from panelcast.operators.split import cutoff_days, date_cutoff as cutoff_of, split_column, split_counts, time_split as split_of
+from panelcast.plans.output import stored_table
 from panelcast.plans.panel import PANEL_CTE_SQL, build_panel, write_panel
 from panelcast.sources.tables import load_inputs
 
@@ -39,7 +40,7 @@ def approx_date_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: every panel row labelled train or test; fails if a side is empty."""
-    panel = panel_of(spark, data_dir)
+    panel = stored_table(panel_of(spark, data_dir).select("Store", "Dept", "Date"), "panel_keys")
     cutoff = cutoff_days(panel)
     split_counts(panel, cutoff)
     return panel.select("Store", "Dept", "Date", split_column(cutoff).alias("split"))
@@ -65,7 +66,8 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: test RMSE of carry-forward predictions (lag_1, lag_52, rolling_mean_13)."""
-    panel = panel_of(spark, data_dir)
+    panel = panel_of(spark, data_dir).select("Date", TARGET, *CARRY_FORWARD_PREDICTORS)
+    panel = stored_table(panel, "carry_forward_panel")
     _, test = split_of(panel, cutoff_days(panel))
     per = [F.struct(F.lit(p).alias("predictor"), rmse_column(TARGET, p).alias("rmse"))
            for p in CARRY_FORWARD_PREDICTORS]

@@ -79,17 +79,22 @@ def weighted_medians(attrs: DataFrame) -> DataFrame:
     return column_medians(attrs, COVARIATES, weight="_rows")
 
 
-def panel_before_drop(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
-    """Every current sales key with joined, imputed covariates and all features."""
-    cur = current_sales(sales, columns=(TARGET, "IsHoliday"))
-    attrs = store_week_attributes(current_sales(sales, columns=()), features, stores)
+def complete_panel(series: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Series rows with their store-week attributes, merged holiday flag and filled covariates."""
     medians = weighted_medians(attrs)
-    panel = series_panel(cur).join(attrs.drop("_rows"), ["Store", "Date"], "left")
+    panel = series.join(attrs.drop("_rows"), ["Store", "Date"], "left")
     panel = panel.withColumn("IsHoliday", F.greatest(F.col("_sales_flag"), F.col("_cov_flag")).cast("int"))
     panel = impute_median(panel, COVARIATES, 0.0, medians)
     return panel.select(*PANEL_COLUMNS)
 
 
+def panel_before_drop(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every current sales key with joined, imputed covariates and all features."""
+    cur = current_sales(sales, columns=(TARGET, "IsHoliday"))
+    attrs = store_week_attributes(current_sales(sales, columns=()), features, stores)
+    return complete_panel(series_panel(cur), attrs)
+
+
 def drop_incomplete(df: DataFrame, subset: tuple[str, ...] | None = None) -> DataFrame:
     """Drop rows with a null in any column, or in ``subset`` when given."""
     return df.dropna(how="any", subset=list(subset) if subset else None)

@@ -18,7 +18,6 @@ continuously when given a processing-time trigger.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
 from collections.abc import Callable
 
@@ -28,14 +27,15 @@ from pyspark.sql import functions as F
 from panelcast.config import SALES_KEYS, SERIES_KEYS, TARGET
 from panelcast.functions.calendar import monday_week
 from panelcast.functions.flags import sales_flag
-from panelcast.operators.merge import CURRENT_COLUMNS, merge_current
+from panelcast.operators.merge import CURRENT_COLUMNS
 from panelcast.operators.resample import cents
 from panelcast.operators.windows import lag_columns, rolling_columns
 from panelcast.plans.ingest import quarantine
 from panelcast.plans.output import run_folder
-from panelcast.plans.panel import CURRENT_SALES_SQL, build_panel
+from panelcast.plans.panel import CURRENT_SALES_SQL
 from panelcast.plans.quality import delay_days
 from panelcast.sources.tables import SALES_SCHEMA, load_inputs, table_path
+from panelcast.streaming.series_features import SeriesFeatureTable
 from panelcast.streaming.tables import AppendTable, ChangelogTable, SnapshotTable, keyed, stream_source_path
 
 log = logging.getLogger("panelcast")
@@ -286,33 +286,32 @@ def resume_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Job: keep the feature panel current as sales files land, resumably.
 
     Each run takes the sales loaded after the last committed batch: all of them
-    as one batch, or in batches of increasing ``loaded_at`` ending at ``boundaries``.  After each batch the current sales table and the panel
-    are committed together with the batch end, so a restart with the same
-    ``out_dir`` resumes after the last completed batch, and repeating a batch
-    changes nothing.  After batch k the panel equals the panel built from all
-    rows loaded up to its end.  ``stop_after`` stops after that many new
+    as one batch, or in batches of increasing ``loaded_at`` ending at
+    ``boundaries``.  A batch computes features only for the series it changes
+    (see :class:`SeriesFeatureTable`), then the panel is written.  A restart with
+    the same ``out_dir`` resumes after the last completed batch, and repeating a
+    batch changes nothing.  After batch k the panel equals the panel built from
+    all rows loaded up to its end.  ``stop_after`` stops after that many new
     batches (to pause a long backfill).
     """
     sales, features, stores = load_inputs(spark, data_dir)
     job = SalesStreamJob(spark, "resume_panel_build", out_dir)
-    current, panel_t = job.snapshot("current_sales"), job.snapshot("feature_panel")
+    series, panel_t = SeriesFeatureTable(spark, f"{job.root}/series_features"), job.snapshot("feature_panel")
 
     def extend_panel() -> None:
-        panel = build_panel(current.latest().drop("loads"), features, stores)
-        panel_t.commit(current.markers()[-1][0], panel, current.last_info())
+        panel_t.commit(series.last_batch(), series.panel(features, stores))
 
-    if len(current.markers()) > len(panel_t.markers()):  # an earlier run stopped between the two
-        extend_panel()
-    info = current.last_info()
-    since = dt.datetime.fromisoformat(json.loads(info)["loaded_until"]) if info else None
+    if series.last_batch() >= 0 and not panel_t.is_committed(series.last_batch()):
+        extend_panel()  # an earlier run stopped between the two
+    info = series.last_info()
+    since = dt.datetime.fromisoformat(info["loaded_until"]) if info else None
     latest = sales.agg(F.max("loaded_at")).first()[0]
     ends = sorted({min(end, latest) for end in boundaries or [latest]}) if latest else []
     for end in [end for end in ends if since is None or end > since][:stop_after]:
         rows = sales.where(F.col("loaded_at") <= F.lit(end))
         if since is not None:
             rows = rows.where(F.col("loaded_at") > F.lit(since))
-        merged = merge_current(current.latest(), rows)
-        current.commit(len(current.markers()), merged, json.dumps({"loaded_until": end.isoformat()}))
+        series.add(rows, loaded_until=end.isoformat())
         extend_panel()
         since = end
         log.info("panel batch up to %s committed", end)
