@@ -34,10 +34,19 @@ def join_covariates(sales: DataFrame, features: DataFrame,
     return left.join(right, cond, "left").drop(*[f"__r_{k}" for k in on])
 
 
-def join_stores(df: DataFrame, stores: DataFrame, on: str = "Store") -> DataFrame:
-    """Left-join the store dimension; repeated store rows repeat sales rows."""
+def join_stores(df: DataFrame, stores: DataFrame, on: str = "Store", spread: int = 16) -> DataFrame:
+    """Left-join the store dimension; repeated store rows repeat sales rows.
+
+    A store's sales rows are spread over ``spread`` join keys, each with a copy of the store's
+    description, so one store with a large share of all sales doesn't end in a single task.
+    """
+    others = [c for c in df.columns if c != on]
+    part = F.pmod(F.xxhash64(*others), F.lit(spread)) if others else F.lit(0)
+    left = df.withColumn("__part", part.cast("int"))
     right = stores.withColumnRenamed(on, f"__r_{on}")
-    return df.join(right, df[on].eqNullSafe(right[f"__r_{on}"]), "left").drop(f"__r_{on}")
+    right = right.select("*", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("__r_part"))
+    same = left[on].eqNullSafe(right[f"__r_{on}"]) & (left["__part"] == right["__r_part"])
+    return left.join(right, same, "left").drop(f"__r_{on}", "__part", "__r_part")
 
 
 def reconcile_flag(df: DataFrame, name: str = "IsHoliday") -> DataFrame:
