@@ -6,8 +6,9 @@ are then looked up by binary search, which finds their longest verbatim matches
 lie.  Training documents with enough words inside such matches are contaminated.
 
 Only places that start with two words in a row of some test item are sorted, since no other
-place can hold a match.  Test items are handled in blocks of bounded size, each sent to all
-tasks; a larger benchmark means more passes over the training texts, not more memory.
+place can hold a match.  Test items are handled in blocks of bounded size, one after the other,
+each sent to all tasks and followed by a written table; a larger benchmark means more passes over
+the training texts, not more memory.
 
 A null text has no words.  Repeated documents are judged one by one; repeated items count once.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.bytespans import blocks, chain, word_hashes, words
 from panelcast.llm.corpus import read_table, spare_name
+from panelcast.llm.storage import written
 
 #: Bytes between words: ASCII other than letters and digits.
 GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -35,9 +37,9 @@ ITEM_BYTES = 32_000_000
 class TestSuffixes(NamedTuple):
     """Every suffix of the test items that holds a whole window.
 
-    ``words`` has a row of word hashes for each suffix, of which the first ``length`` make up
-    its window; ``place`` is the suffix's position in the sequence of all items' words.  ``leads``
-    has the sorted hashes of the suffixes' first words, by their number: four, or a shorter window.
+    ``words`` has the word hashes of all items in one sequence, ``place`` each suffix's position
+    in it, and ``length`` the number of words in its window.  ``leads`` has the sorted hashes of
+    the suffixes' first words, by their number: four, or a shorter window.
     """
 
     words: np.ndarray
@@ -47,32 +49,31 @@ class TestSuffixes(NamedTuple):
     leads: dict[int, np.ndarray]
 
 
-def _leads(rows: np.ndarray, length: np.ndarray) -> dict[int, np.ndarray]:
-    first = np.minimum(length, 4)
+def _leads(hashes: np.ndarray, place: np.ndarray, length: np.ndarray) -> dict[int, np.ndarray]:
+    first, rows = np.minimum(length, 4), hashes[place[:, None] + np.arange(4)]
     return {int(size): np.unique(chain(rows[first == size, :size].ravel(), int(size))[::size]) for size in np.unique(first)}
 
 
 def test_suffixes(items: pa.Table, window: int) -> TestSuffixes:
     """Suffixes of items (item_id, text).  An item of fewer words than a window is one window."""
-    rows, lengths, places, owners, before = [], [], [], [], 0
+    hashes, lengths, places, owners, before = [], [], [], [], 0
     ids = items["item_id"].to_numpy()
     for block in blocks(items["text"].combine_chunks()):
         found = words(block, GAPS)
-        hashes = np.r_[word_hashes(block, found), np.zeros(window, np.uint64)]
+        hashes += [word_hashes(block, found), np.zeros(1, np.uint64)]
         count = np.bincount(found.text, minlength=len(block.offsets) - 1)
         first = np.r_[0, np.cumsum(count)[:-1]]
         left = (first + count)[found.text] - np.arange(len(found.text))
         start = np.flatnonzero((left >= window) | ((left == count[found.text]) & (left > 0)))
-        rows.append(hashes[start[:, None] + np.arange(window)])
-        lengths.append(np.minimum(left[start], window))
+        lengths.append(np.minimum(left[start], window).astype(np.int32))
         places.append(before + start)
         owners.append(ids[block.first + found.text[start]])
         before += len(found.text) + 1
-    if not rows:
+    if not places:
         none = np.zeros(0, np.int64)
-        return TestSuffixes(np.zeros((0, window), np.uint64), none, none, none, {})
-    suffixes, length, place, owner = map(np.concatenate, (rows, lengths, places, owners))
-    return TestSuffixes(suffixes, length, place, owner, _leads(suffixes, length))
+        return TestSuffixes(np.zeros(0, np.uint64), none, none, none, {})
+    sequence, length, place, owner = map(np.concatenate, ([*hashes, np.zeros(4, np.uint64)], lengths, places, owners))
+    return TestSuffixes(sequence, length, place, owner, _leads(sequence, place, length))
 
 
 def _first_at_least(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray, above: bool) -> np.ndarray:
@@ -106,7 +107,7 @@ def verbatim_matches(hashes: np.ndarray, text: np.ndarray, tests: TestSuffixes)
     start = np.unique(np.concatenate(starts))
     if not len(start):
         return some, some
-    window = tests.words.shape[1]
+    window = int(tests.length.max())
     padded, owner = np.r_[hashes, np.zeros(window, np.uint64)], np.r_[text, np.full(window, -1)]
     keys = [np.where(owner[start + k] == text[start], padded[start + k], np.uint64(0)) for k in range(window)]
     order = np.lexsort(keys[::-1])
@@ -124,7 +125,7 @@ def verbatim_matches(hashes: np.ndarray, text: np.ndarray, tests: TestSuffixes)
             query, low, high = query[~done], low[~done], high[~done]
         if k == window or not len(query):
             break
-        values, wanted = keys[k][order], tests.words[query, k]
+        values, wanted = keys[k][order], tests.words[tests.place[query] + k]
         low, high = _first_at_least(values, low, high, wanted, False), _first_at_least(values, low, high, wanted, True)
         alive = low < high
         query, low, high = query[alive], low[alive], high[alive]
@@ -178,12 +179,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, name: str = "found", w
     items = items.select(F.col("item_id").cast("long"), "text").dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // ITEM_BYTES
-    found = [
-        find_items(test_suffixes(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow(), window), F.col("text"))
-        for part in range(parts)
-    ]
-    if parts == 1:
-        return docs.withColumn(name, found[0])
+    columns = list(docs.columns)
+    names = []
+    for part in range(parts):
+        own = test_suffixes(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow(), window)
+        if parts == 1:
+            return docs.withColumn(name, find_items(own, F.col("text")))
+        names.append(spare_name(docs, f"{name}_{part}"))
+        docs = written(docs.withColumn(names[-1], find_items(own, F.col("text"))), "benchmark-part")
+    found = [F.col(n) for n in names]
     best = F.array_max(F.transform(F.array(*found), lambda x: F.struct(x["longest"], -x["longest_at"])))
     together = F.struct(
         found[0]["n_words"].alias("n_words"),
@@ -192,7 +196,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, name: str = "found", w
         best["longest"].alias("longest"),
         (-best["col2"]).alias("longest_at"),
     )
-    return docs.withColumn(name, together)
+    return docs.select(*columns, together.alias(name))
 
 
 def is_contaminated(found: Column) -> Column:

@@ -1,11 +1,12 @@
 """Quality rules on words and lines, with removal of lines that a host repeats everywhere.
 
 A line counts as boilerplate of its host when it stands in many of the host's documents:
-navigation, licence and footer lines.  A document that is depleted without these lines is
-rejected.  All steps are DataFrame functions.
+navigation, licence and footer lines.  These lines are removed, and a document that is depleted
+without them is rejected.  All steps are DataFrame functions.
 
 Null texts have no words or lines, null sources form one host, and repeated rows of a document
-count as one document.  A document with a null doc_id is judged by its own text alone.
+count as one document, whose removed lines add up.  A document with a null doc_id is judged by its
+own text alone and keeps all its lines.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.corpus import read_table
+from panelcast.llm.corpus import read_table, spare_name
 from panelcast.llm.storage import written
 
 _BLANKS = " \t\n\x0b\f\r"
@@ -84,16 +85,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "of_words.n_words", "of_words.word_chars", "n_symbols", "n_dup_lines", "of_words.n_repeat_words")
 
 
-def host_lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: host, doc_id, hash of the normalised line, and its length.
+def line_key(line: Column) -> Column:
+    """Hash of a line without regard to case and blanks."""
+    return F.xxhash64(F.replace(F.replace(F.lower(F.btrim(line, F.lit(_BLANKS))), F.lit(" ")), F.lit("\t")))
 
-    Normalising lower-cases and leaves out blanks.
-    """
-    normal = F.replace(F.replace(F.lower(F.btrim("line", F.lit(_BLANKS))), F.lit(" ")), F.lit("\t"))
+
+def host_lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word: host, doc_id, key of the line, and its length."""
     return (
         docs.where("doc_id IS NOT NULL")
         .select(F.coalesce("source", F.lit("")).alias("host"), "doc_id", F.explode(line_list(F.col("text"))).alias("line"))
-        .select("host", "doc_id", F.xxhash64(normal).alias("line"), F.length("line").cast("long").alias("length"))
+        .select("host", "doc_id", line_key(F.col("line")).alias("line"), F.length("line").cast("long").alias("length"))
     )
 
 
@@ -110,31 +112,52 @@ def frequent_lines(lines: DataFrame, min_documents: int, min_share: float) -> Da
     )
 
 
-def depleted_documents(docs: DataFrame, min_documents: int = 20, min_share: float = 0.02, max_removed: float = 0.5) -> DataFrame:
-    """doc_id of documents that lose over ``max_removed`` of their line text with frequent lines."""
+def line_removals(docs: DataFrame, min_documents: int = 20, min_share: float = 0.02, max_removed: float = 0.5) -> DataFrame:
+    """What each document with frequent lines loses with them.
+
+    Columns: doc_id, removed (keys of its frequent lines), n_removed_lines, n_removed_chars, and
+    depleted: whether these lines hold over ``max_removed`` of the text in its lines.
+    """
     lines = written(host_lines(docs), "host-lines")
-    frequent = frequent_lines(lines, min_documents, min_share).withColumn("removed", F.lit(1))
+    frequent = frequent_lines(lines, min_documents, min_share).withColumn("frequent", F.lit(True))
+    lost = F.sum(F.when(F.col("frequent"), F.col("length")))
     return (
         lines.join(frequent, ["host", "line"], "left")
         .groupBy("doc_id")
-        .agg(F.sum("length").alias("length"), F.sum(F.col("length") * F.coalesce("removed", F.lit(0))).alias("lost"))
-        .where(F.col("lost") > max_removed * F.col("length"))
-        .select("doc_id")
+        .agg(
+            F.collect_set(F.when(F.col("frequent"), F.col("line"))).alias("removed"),
+            F.count("frequent").alias("n_removed_lines"),
+            lost.alias("n_removed_chars"),
+            (lost > max_removed * F.sum("length")).alias("depleted"),
+        )
+        .where("n_removed_lines > 0")
     )
 
 
+def without_frequent_lines(docs: DataFrame, min_documents: int = 20, min_share: float = 0.02, max_removed: float = 0.5) -> DataFrame:
+    """The rows and columns of docs, frequent lines cut from the texts, depleted documents left out."""
+    names = {c: spare_name(docs, c) for c in ("removed", "depleted")}
+    found = line_removals(docs, min_documents, min_share, max_removed).select("doc_id", *[F.col(c).alias(n) for c, n in names.items()])
+    removed = F.col(names["removed"])
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(removed, line_key(line)))
+    text = F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    joined = docs.join(found, "doc_id", "left").where(~F.coalesce(F.col(names["depleted"]), F.lit(False)))
+    return joined.withColumn("text", text).select(*docs.columns)
+
+
 def apply_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures of every document, whether it fails the base rules, and whether it is kept.
+    """Measures of every document, whether it fails the base rules, what it loses with its host's
+    frequent lines, and whether it is kept.
 
     The base rules reject under 50 words, and over half of all words in repeated windows.
     """
     docs = read_table(spark, data_dir, "documents")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    depleted = depleted_documents(docs).withColumn("depleted", F.lit(True))
-    return (
-        text_measures(docs)
-        .withColumn("base_failed", failed)
-        .join(depleted, "doc_id", "left")
-        .withColumn("kept", ~F.col("base_failed") & F.col("depleted").isNull())
-        .drop("depleted")
+    measures = text_measures(docs).withColumn("base_failed", failed)
+    found = measures.join(line_removals(docs).drop("removed"), "doc_id", "left")
+    return found.select(
+        *measures.columns,
+        (~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False))).alias("kept"),
+        F.coalesce("n_removed_lines", F.lit(0)).alias("n_removed_lines"),
+        F.coalesce("n_removed_chars", F.lit(0)).alias("n_removed_chars"),
     )

@@ -220,8 +220,11 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, least: Fraction =
     """Columns doc_id, n_shingles and component_id for every row of docs (doc_id, text).
 
     ``component_id`` is the smallest doc_id that can be reached over pairs of texts whose
-    distinct shingles of ``size`` words have a Jaccard similarity of ``least`` or more.
+    distinct shingles of ``size`` words have a Jaccard similarity of ``least`` or more.  Values
+    under one half are refused: the bitmaps of such pairs can differ by more than one step in size.
     """
+    if least < Fraction(1, 2):
+        raise ValueError(f"the least similarity must be one half or more, not {least}")
     signed = written(signed_sets(docs, size, least), "signed-sets")
     roots = component_roots(linked_classes(docs, signed, size, least)).select(F.col("a").alias("class"), F.col("b").alias("root"))
     classes = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"))

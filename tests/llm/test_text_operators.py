@@ -42,12 +42,16 @@ def test_line_measures(docs):
     assert found == {k: expected(t or "") for k, t, _ in DOCUMENTS}
 
 
-def test_depleted_documents(spark):
+def test_frequent_lines_are_removed(spark):
     """Made-up pages of one host: a footer everywhere, little else in two of them."""
     texts = [(k, f"own words of page {k} " * 9 + "\nshared footer line of the host", "h") for k in range(30)]
     texts += [(30, "x\nShared  footer line of the host", "h"), (31, "alone\nshared footer line of the host", "h")]
-    found = line_rules.depleted_documents(spark.createDataFrame(texts, "doc_id long, text string, source string"))
-    assert {r.doc_id for r in found.collect()} == {30, 31}
+    texts += [(None, "shared footer line of the host", "h"), (40, None, None), (41, "shared footer line of the host", "other")]
+    pages = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    found = rows(line_rules.line_removals(pages), "n_removed_lines", "n_removed_chars", "depleted")
+    assert found == {k: (1, 31 if k == 30 else 30, k >= 30) for k in range(32)}
+    kept = {r.doc_id: r.text for r in line_rules.without_frequent_lines(pages.withColumn("removed", F.lit(1))).collect()}
+    assert kept == {k: t.split("\n")[0] if k is not None and k < 30 else t for k, t, _ in texts if k not in (30, 31)}
 
 
 def test_near_duplicates(docs):
