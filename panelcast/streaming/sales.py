@@ -21,21 +21,21 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import SALES_KEYS, SERIES_KEYS, TARGET
 from panelcast.functions.calendar import monday_week
 from panelcast.functions.flags import sales_flag
+from panelcast.operators.current import latest_per_key
 from panelcast.operators.merge import CURRENT_COLUMNS
 from panelcast.operators.resample import cents
-from panelcast.operators.windows import lag_columns, rolling_columns
 from panelcast.plans.ingest import quarantine
 from panelcast.plans.output import run_folder
 from panelcast.plans.panel import CURRENT_SALES_SQL
 from panelcast.plans.quality import delay_days
 from panelcast.sources.tables import SALES_SCHEMA, load_inputs, table_path
-from panelcast.streaming.series_features import SeriesFeatureTable
+from panelcast.streaming.series_features import SERIES_FEATURES, SeriesFeatureTable
 from panelcast.streaming.tables import AppendTable, ChangelogTable, SnapshotTable, keyed, stream_source_path
 
 log = logging.getLogger("panelcast")
@@ -245,39 +245,26 @@ def changes_current(change_rows: DataFrame) -> DataFrame:
         *SALES_KEYS, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def series_latest_features(current: DataFrame) -> DataFrame:
-    """Per series, its newest row with lag and rolling features over the series."""
-    cur = current.select(*SERIES_KEYS, "Date", TARGET)
-    feats = cur.withColumns({**lag_columns(), **rolling_columns()})
-    last = Window.partitionBy(*SERIES_KEYS).orderBy(F.col("Date").desc())
-    return feats.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).drop("_r")
-
-
 def stream_series_latest_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   source: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Job: for every series, its newest week with current lag and rolling features.
 
-    A batch recomputes only the series whose keys it changed; a restated
-    older week changes that series' features.
+    A batch reads the series it touches and writes their rows from the first changed week on (see
+    :class:`SeriesFeatureTable`); a restated older week changes that series' features.  Merging a
+    batch a second time changes nothing.
     """
     job = SalesStreamJob(spark, "stream_series_latest_features", out_dir)
-    changes = sales_changelog(spark, job.root)
-    latest = job.snapshot("series_latest")
+    series = SeriesFeatureTable(spark, f"{job.root}/series_features")
 
     def update_series(batch: DataFrame, batch_id: int) -> None:
-        if latest.is_committed(batch_id):
-            return
-        touched = batch.select(*SERIES_KEYS).distinct()
-        in_touched = changes.read(CURRENT_SCHEMA).drop("week").join(touched, list(SERIES_KEYS), "left_semi")
-        fresh = series_latest_features(changes_current(in_touched))
-        old = latest.latest(before=batch_id)
-        new = fresh if old is None else old.join(touched, list(SERIES_KEYS), "left_anti").unionByName(fresh)
-        latest.commit(batch_id, new)
+        done = series.last_info()
+        if done is None or done["stream_batch"] < batch_id:
+            series.add(batch, stream_batch=batch_id)
 
-    maintain_current_sales(spark, sales_stream(spark, _source(data_dir, source), max_files_per_trigger),
-                           changes, job.checkpoint, update_series)
-    return latest.latest()
+    run_stream(sales_stream(spark, _source(data_dir, source), max_files_per_trigger), update_series, job.checkpoint)
+    rows = series.current().select(*SERIES_KEYS, "Date", TARGET, *SERIES_FEATURES)
+    return latest_per_key(rows, SERIES_KEYS, ("Date",))
 
 
 def resume_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None,
