@@ -127,3 +127,9 @@ def test_new_files_change_the_scored_rows(spark, planted, tmp_path):
 def test_training_layout_depends_on_rows_alone(spark, monkeypatch):
     rows = spark.range(60_000).selectExpr("id % 50 AS Store", "id % 7 AS Dept", "date'2024-01-05' AS Date")
     assert training.training_layout(spark, rows, 60_000).rdd.getNumPartitions() == 3
+
+
+def test_partitions_of_a_large_training_set_grow_in_size_not_in_number():
+    assert [training.training_partitions(n) for n in (0, 25_000, 60_000, 600_000)] == [1, 1, 3, 24]
+    assert training.training_partitions(18_000_000) == 24
+    assert training.training_partitions(110_000_000) == 44
