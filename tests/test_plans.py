@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from panelcast.operators import current
 from panelcast.operators.joins import join_stores
-from panelcast.plans import reports
+from panelcast.plans import panel, reports
+from panelcast.sources.tables import load_inputs
 
 
 def _plan(df):
@@ -41,3 +43,20 @@ def test_a_hot_store_is_joined_in_many_tasks(spark):
     assert sum(t["count"] for t in tasks) == 2 * 1800
     assert joined.count() == 2 * 1800 + 200
     assert joined.columns == ["Store", "Dept", "Date", "Type"]
+
+
+def test_series_partitions_of_large_inputs_hold_a_fixed_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(current, "SERIES_PARTITION_ROWS", 50)
+    sales = load_inputs(spark, data_dir("sf0.001"))[0].limit(1000).localCheckpoint()
+    assert current.current_sales(sales, columns=()).rdd.getNumPartitions() == sales.count() // 50
+
+
+def test_rows_without_enough_history_are_dropped_before_the_join(spark, monkeypatch):
+    inputs = load_inputs(spark, data_dir("sf0.001"))
+    expected = panel.drop_incomplete(panel.panel_before_drop(*inputs))
+    joined, complete = [], panel.complete_panel
+    monkeypatch.setattr(panel, "complete_panel", lambda series, attrs: joined.append(series) or complete(series, attrs))
+    built = panel.build_panel(*inputs)
+    assert joined[0].where("lag_52 IS NULL OR Weekly_Sales IS NULL").isEmpty()
+    keys = ["Store", "Dept", "Date"]
+    assert sorted(built.select(keys).collect()) == sorted(expected.select(keys).collect())
