@@ -90,3 +90,12 @@ def test_panel_build_takes_files_that_land_later(spark, data_root, scratch):
     late = spark.read.parquet(os.path.join(d, "store_sales.parquet")).where("loaded_at >= '2023-03-01'")
     late.write.mode("append").parquet(os.path.join(folder, "store_sales.parquet"))
     assert_same(streams.resume_panel_build(spark, folder, out_dir=out), duck(panel.FEATURE_PANEL_SQL, d), rel=1e-7)
+
+
+def test_store_week_totals_write_one_file_per_week(spark, data_root, scratch):
+    d, out = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "files")
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert_same(streams.stream_store_week_totals(spark, d, out_dir=out), duck(streams.STORE_WEEK_TOTALS_SQL, d), rel=1e-9)
+    changes = streams.sales_changelog(spark, out, by_week=True).read()
+    assert len(changes.inputFiles()) == changes.select("week").distinct().count()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
