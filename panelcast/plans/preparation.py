@@ -14,7 +14,7 @@ from panelcast.config import COVARIATES, MARKDOWNS, TARGET
 from panelcast.functions.calendar import calendar_columns
 from panelcast.functions.flags import covariate_flag, sales_flag
 from panelcast.functions.numbers import parse_decimal
-from panelcast.operators.current import current_features, current_sales
+from panelcast.operators.current import by_store_week, current_features, current_sales
 from panelcast.operators.impute import approx_column_medians, impute_median
 from panelcast.operators.joins import join_covariates as left_join_covariates
 from panelcast.operators.joins import join_stores as left_join_stores
@@ -59,9 +59,14 @@ def reconcile_holiday_flag(spark: SparkSession, data_dir: str) -> DataFrame:
         "Store", "Dept", "Date", "sales_flag", "covariate_flag", "IsHoliday")
 
 
-def sales_with_covariates(sales: DataFrame, features: DataFrame) -> DataFrame:
-    """Current sales keys, each with its current typed covariate row (or nulls)."""
+def sales_with_covariates(sales: DataFrame, features: DataFrame, bounded: bool = True) -> DataFrame:
+    """Current sales keys, each with its current typed covariate row (or nulls).
+
+    ``bounded`` limits the rows of a partition, which makes more partitions of large inputs.
+    """
     cur = current_sales(sales, columns=()).select("Store", "Dept", "Date")
+    if bounded:
+        cur, features = by_store_week(sales, cur, features)
     cov = current_features(features).select("Store", "Date", *COVARIATES)
     return cur.join(cov, ["Store", "Date"], "left")
 
@@ -80,7 +85,8 @@ def approx_covariate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: approximate medians (fixed-memory sketches) for very large panels."""
     sales = load_table(spark, data_dir, "store_sales")
     features = load_table(spark, data_dir, "store_features")
-    return approx_column_medians(sales_with_covariates(sales, features), COVARIATES)
+    # one task merges a sketch of every partition, so few large partitions are faster
+    return approx_column_medians(sales_with_covariates(sales, features, bounded=False), COVARIATES)
 
 
 def impute_covariates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from panelcast.operators import current
 from panelcast.operators.joins import join_stores
-from panelcast.plans import panel, reports
+from panelcast.plans import panel, preparation, reports
 from panelcast.sources.tables import load_inputs
 
 
@@ -51,6 +51,21 @@ def test_series_partitions_of_large_inputs_hold_a_fixed_number_of_rows(spark, mo
     assert current.current_sales(sales, columns=()).rdd.getNumPartitions() == sales.count() // 50
 
 
+def test_large_inputs_are_joined_to_covariates_in_partitions_of_a_bounded_number_of_rows(spark, monkeypatch):
+    sales, features, _ = load_inputs(spark, data_dir("sf0.001"))
+    sales = sales.localCheckpoint()
+    expected = sorted(map(repr, preparation.sales_with_covariates(sales, features).collect()))
+    monkeypatch.setattr(current, "SERIES_PARTITION_ROWS", sales.count() // 20)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = preparation.sales_with_covariates(sales, features)
+        assert joined.rdd.getNumPartitions() >= 20
+        assert sorted(map(repr, joined.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_rows_without_enough_history_are_dropped_before_the_join(spark, monkeypatch):
     inputs = load_inputs(spark, data_dir("sf0.001"))
     expected = panel.drop_incomplete(panel.panel_before_drop(*inputs))
