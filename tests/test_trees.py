@@ -42,6 +42,20 @@ def test_trees_do_not_depend_on_partitions(steps, monkeypatch):
     assert predictions(fit.fit(steps.repartition(5)), steps) == predictions(fit.fit(steps.coalesce(1)), steps)
 
 
+@pytest.mark.parametrize("pairs", [0, 16])
+def test_sums_of_larger_parts_are_the_rest_of_their_parents(monkeypatch, pairs):
+    monkeypatch.setattr(trees, "NODES_FOR_PAIRS", pairs)
+    random = np.random.default_rng(5)
+    blocks = [(0, random.integers(0, 32, (3, 2000)).astype(np.uint8), random.integers(0, 100, 2000).astype(float))]
+    tree, found, open_nodes = trees.Trees.leaf(), None, trees.OpenNodes(np.zeros(1, np.int64))
+    for level in range(4):
+        summed = trees.node_sums(blocks, tree, level, open_nodes.summed, 1.0, None)
+        assert level == 0 or summed[0, 0].sum() <= 1000
+        found = open_nodes.with_rest(summed, found)
+        assert np.array_equal(found, trees.node_sums(blocks, tree, level, open_nodes.nodes, 1.0, None))
+        tree, open_nodes = trees.with_splits(tree, open_nodes.nodes, trees.best_splits(found, 1.0, 1))
+
+
 def test_forest_ranks_features_and_reloads(steps, monkeypatch, tmp_path):
     normal = steps.where("label < 1000")
     monkeypatch.setattr(trees, "NODES_PER_PASS", 3)
