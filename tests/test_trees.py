@@ -42,6 +42,12 @@ def test_trees_do_not_depend_on_partitions(steps, monkeypatch):
     assert predictions(fit.fit(steps.repartition(5)), steps) == predictions(fit.fit(steps.coalesce(1)), steps)
 
 
+def test_same_seed_gives_the_same_trees_when_bin_limits_come_from_a_sample(steps, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_FOR_BIN_LIMITS", 300)
+    fit = TreesRegressor(trees=3, depth=3, rate=0.3)
+    assert predictions(fit.fit(steps), steps) == predictions(fit.fit(steps), steps)
+
+
 @pytest.mark.parametrize("pairs", [0, 16])
 def test_sums_of_larger_parts_are_the_rest_of_their_parents(monkeypatch, pairs):
     monkeypatch.setattr(trees, "NODES_FOR_PAIRS", pairs)
@@ -56,6 +62,11 @@ def test_sums_of_larger_parts_are_the_rest_of_their_parents(monkeypatch, pairs):
         tree, open_nodes = trees.with_splits(tree, open_nodes.nodes, trees.best_splits(found, 1.0, 1))
 
 
+def test_passes_over_few_rows_leave_cores_to_other_fits():
+    assert [trees.pass_tasks(rows, 8, True) for rows in (100, 1_800_000, 9_000_000, 100_000_000)] == [1, 4, 8, 10]
+    assert trees.pass_tasks(1_800_000, 8, False) == 8
+
+
 def test_forest_ranks_features_and_reloads(steps, monkeypatch, tmp_path):
     normal = steps.where("label < 1000")
     monkeypatch.setattr(trees, "NODES_PER_PASS", 3)
