@@ -94,3 +94,12 @@ def test_every_test_row_scored_once(run):
     scored = run.scored(run.best)
     assert scored.count() == run.test_rows
     assert scored.select("Store", "Dept", "Date").distinct().count() == run.test_rows
+
+
+def test_least_squares_alone_does_not_shuffle_the_training_rows(spark, planted, monkeypatch):
+    laid_out, layout = [], training.training_layout
+    monkeypatch.setattr(training, "training_layout", lambda *args: laid_out.append(args) or layout(*args))
+    forest = ("RandomForest", lambda: training.random_forest(2, trees=2))
+    for candidates in ([("LinearRegression", training.linear_regression)], [forest]):
+        assert training.training_run(spark, planted, candidates, reuse=False).trained
+        assert len(laid_out) == (candidates == [forest])
